@@ -1,0 +1,5 @@
+def _todo(spark, table_dir):
+    raise NotImplementedError
+
+
+sales_feed_stream_ingest = weekly_outlet_sales_stream = _todo
