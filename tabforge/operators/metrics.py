@@ -94,7 +94,7 @@ def confusion_wide(df: DataFrame, label: str, prediction: str, classes: list) ->
 
 
 def multiclass_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """accuracy and weighted precision, recall and F1 from one grouped count.
+    """accuracy, weighted precision, recall and F1 and the row count, from one grouped count.
 
     The per-pair counts are small (classes squared), so the class
     arithmetic runs on that table.  A class never predicted has precision 0;
@@ -117,6 +117,7 @@ def multiclass_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
         (F.sum(F.col("prec") * F.col("nl")) / F.sum("nl")).alias("weighted_precision"),
         (F.sum(F.col("rec") * F.col("nl")) / F.sum("nl")).alias("weighted_recall"),
         (F.sum(F.col("f1") * F.col("nl")) / F.sum("nl")).alias("weighted_f1"),
+        F.sum("nl").cast("bigint").alias("n_rows"),
     )
 
 
