@@ -61,14 +61,17 @@ def one_row(df: DataFrame) -> dict:
     return rows[0].asDict()
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order``.
 
-    Rows tied on (key, order) must be copies, so any of them is the answer.
-    A ``row_number() = 1`` filter lets Spark insert a partial per-key
-    limit before the shuffle, so repeated deliveries are cut map-side.
+    Rows tied on (key, order) are ranked by ``tie_break`` (descending), so
+    the choice is deterministic whatever the input order; when ties are
+    copies any of them is the answer.  A ``row_number() = 1`` filter lets
+    Spark insert a partial per-key limit before the shuffle, so repeated
+    deliveries are cut map-side.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(),
+                                        *[F.col(c).desc_nulls_last() for c in tie_break])
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_rn", F.row_number().over(w))

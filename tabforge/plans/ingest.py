@@ -1,6 +1,192 @@
-def _todo(spark, table_dir):
-    raise NotImplementedError
+"""Batch ingest of sales report deliveries, and the keyed upsert of the current sales table.
 
+``ingest_sales_feed`` validates delivered rows, writes bad rows with their
+reason to a quarantine folder, drops exact re-deliveries and writes the
+clean table partitioned by the month of ``period_start``.
+
+``upsert_reports`` merges a batch of deliveries into a versioned current
+table keyed by ``report_id``: each merge writes a new version folder
+(``v=<n>-<id>``) and never touches older ones, so a reader always sees a
+complete version and a failed merge leaves the table as it was.  The
+latest delivery of a report wins; merging the same batch again, or the
+batches in another order, gives the same table.
+
+Every folder is written once: targets that already exist are an error,
+and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabforge.functions.recode import nan_to_null
+from tabforge.operators.relational import latest_per_key
+from tabforge.session import scratch_path
+from tabforge.sources.tables import OUTLET_SALES, load_table
+
+SALES_COLUMNS = [f.name for f in OUTLET_SALES.fields]
+
+# Ordering that decides between two deliveries of one report: the later
+# arrival wins; the remaining columns break exact ties deterministically.
+TIE_BREAK_COLUMNS = [c for c in SALES_COLUMNS if c not in ("report_id", "loaded_at")]
+
+
+def rejection_reason() -> Column:
+    """Why a delivered report row is unusable, or NULL when it is good."""
+    required = ["report_id", "period_start", "loaded_at", "item_identifier", "outlet_identifier"]
+    reason = None
+    for c in required:
+        cond, text = F.col(c).isNull(), F.lit(f"missing {c}")
+        reason = F.when(cond, text) if reason is None else reason.when(cond, text)
+    mrp, vis = F.col("item_mrp"), F.col("item_visibility")
+    return (reason.when(mrp.isNull(), F.lit("missing item_mrp"))
+            .when(mrp <= 0, F.lit("item_mrp not positive"))
+            .when((vis < 0) | (vis > 1) | F.isnan(vis), F.lit("item_visibility outside 0..1")))
+
+
+def clean_values(df: DataFrame) -> DataFrame:
+    """NaN item weights become NULL; every other value is kept as delivered."""
+    return df.withColumn("item_weight", nan_to_null("item_weight"))
+
+
+def ingest_sales_feed(deliveries: DataFrame, clean_path: str, quarantine_path: str,
+                      n_partitions: int | None = None) -> DataFrame:
+    """Validate, quarantine, dedupe and write deliveries; return the written clean table.
+
+    Good rows are range-partitioned on (month, report_id): the exact
+    dedupe needs no further shuffle, a hot outlet is spread over many
+    tasks, and each task writes files for a few months only.
+    """
+    spark = deliveries.sparkSession
+    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checked = deliveries.withColumn("reason", rejection_reason())
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    good = clean_values(checked.where(F.col("reason").isNull()).drop("reason"))
+    good = good.withColumn("period_month", F.date_format("period_start", "yyyy-MM"))
+    good = good.repartitionByRange(n, "period_month", "report_id").dropDuplicates()
+    good.write.mode("errorifexists").partitionBy("period_month").parquet(clean_path)
+    return spark.read.parquet(clean_path).select(*SALES_COLUMNS)
+
+
+def sales_feed_ingest(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the delivered sales report files into a clean table and a quarantine folder."""
+    root = output_dir or scratch_path(spark, "sales-feed")
+    deliveries = load_table(spark, table_dir, "outlet_sales")
+    return ingest_sales_feed(deliveries, f"{root}/clean", f"{root}/quarantine")
+
+
+def _rule_sql() -> str:
+    return ("report_id IS NOT NULL AND period_start IS NOT NULL AND loaded_at IS NOT NULL "
+            "AND item_identifier IS NOT NULL AND outlet_identifier IS NOT NULL AND item_mrp IS NOT NULL "
+            "AND item_mrp > 0 AND NOT coalesce(item_visibility < 0 OR item_visibility > 1 "
+            "OR isnan(item_visibility), false)")
+
+
+def _clean_columns_sql() -> str:
+    return ", ".join("CASE WHEN isnan(item_weight) THEN NULL ELSE item_weight END AS item_weight"
+                     if c == "item_weight" else c for c in SALES_COLUMNS)
+
+
+CLEAN_SALES_FEED_SQL = f"SELECT DISTINCT {_clean_columns_sql()} FROM outlet_sales WHERE {_rule_sql()}"
+
+
+def latest_deliveries(df: DataFrame) -> DataFrame:
+    """One row per non-NULL report_id: its latest delivery (exact copies count once)."""
+    return latest_per_key(df, "report_id", "loaded_at", tie_break=TIE_BREAK_COLUMNS)
+
+
+def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The current table after a batch: per report the latest delivery of either side."""
+    rows = batch.select(*SALES_COLUMNS)
+    if current is not None:
+        rows = current.select(*SALES_COLUMNS).unionByName(rows)
+    return latest_deliveries(rows)
+
+
+_VERSION = re.compile(r"v=(\d+)-[0-9a-f]+")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def completed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder of every version whose write completed (has ``_SUCCESS``).
+
+    A failed or repeated attempt of the same version leaves another
+    folder; the attempts hold the same rows, so any completed one serves.
+    """
+    fs, p = _hadoop_path(spark, root)
+    if not fs.exists(p):
+        return {}
+    jvm = spark.sparkContext._jvm
+    found: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        m = _VERSION.fullmatch(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.setdefault(int(m.group(1)), status.getPath().toString())
+    return found
+
+
+def version_before(spark: SparkSession, root: str, version: int | None = None) -> str | None:
+    """Folder of the latest completed version (below ``version`` when given)."""
+    found = {v: p for v, p in completed_versions(spark, root).items() if version is None or v < version}
+    return found[max(found)] if found else None
+
+
+def new_version_path(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    latest = version_before(spark, root)
+    return spark.read.schema(OUTLET_SALES).parquet(latest) if latest else None
+
+
+def upsert_reports(spark: SparkSession, root: str, batch: DataFrame, version: int) -> str:
+    """Merge ``batch`` into the current table under ``root`` as version ``version``.
+
+    The merge reads the latest completed version below ``version``, so
+    re-running the same version after a failure recomputes the same table.
+    A version already completed is not written again.
+    """
+    done = completed_versions(spark, root)
+    if version in done:
+        return done[version]
+    previous = version_before(spark, root, version)
+    current = spark.read.schema(OUTLET_SALES).parquet(previous) if previous else None
+    out = new_version_path(root, version)
+    merge_latest(current, batch).write.mode("errorifexists").parquet(out)
+    return out
+
+
+def delivery_batches(deliveries: DataFrame) -> list[DataFrame]:
+    """The deliveries cut into batches by the year they arrived in (a handful of batches)."""
+    year = F.coalesce(F.year("loaded_at"), F.lit(0))
+    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().limit(1000).collect())
+    return [deliveries.where(year == y) for y in years]
+
+
+def sales_report_upsert(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the sales report deliveries, batch by batch, into the current table keyed by report."""
+    root = output_dir or scratch_path(spark, "current-sales")
+    deliveries = load_table(spark, table_dir, "outlet_sales")
+    for version, batch in enumerate(delivery_batches(deliveries), start=1):
+        upsert_reports(spark, root, batch, version)
+    return read_current(spark, root)
+
+
+def _latest_sql(where: str, columns: str) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["loaded_at", *TIE_BREAK_COLUMNS])
+    return (f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY {order}) AS rn "
+            f"FROM outlet_sales WHERE {where}) WHERE rn = 1")
+
+
+CURRENT_REPORTS_SQL = _latest_sql("report_id IS NOT NULL", ", ".join(SALES_COLUMNS))
 
-sales_feed_ingest = sales_report_upsert = _todo
-CLEAN_SALES_FEED_SQL = CURRENT_REPORTS_SQL = CURRENT_REPORTS_CLEAN_SQL = WEEKLY_OUTLET_TOTALS_SQL = "select 1"
