@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.recode import nan_to_null
-from tabforge.operators.relational import attach_small, one_row
+from tabforge.operators.profile import exact_lower_medians, melt_numeric
+from tabforge.operators.relational import attach_small
 
 
 def fit_imputer(df: DataFrame, cols: Sequence[str], strategy: str, relative_error: float = 0.001,
@@ -36,15 +37,15 @@ def impute_exact_median(df: DataFrame, cols: Sequence[str], suffix: str = "_impu
 
     The lower median is the smallest present value ``v`` with at least half
     of the present values ``<= v`` (``percentile_disc(0.5)``), so the fill
-    always occurs in the column.  One aggregate computes every median.
+    always occurs in the column.  All columns are ranked in one distributed
+    sort of their long form; only one number per column reaches the driver.
     """
-    present = df.select(*[nan_to_null(c).alias(c) for c in cols])
-    aggs = [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(c) for c in cols]
-    med = one_row(present.agg(*aggs))
+    medians = exact_lower_medians(melt_numeric(df, cols), "column_name", "value")
+    med = {r["column_name"]: r["median"] for r in medians.limit(len(cols)).collect()}
     out = df
     for c in cols:
         dtype = df.schema[c].dataType.simpleString()
-        out = out.withColumn(c + suffix, F.coalesce(nan_to_null(c), F.lit(med[c]).cast(dtype)).cast(dtype))
+        out = out.withColumn(c + suffix, F.coalesce(nan_to_null(c), F.lit(med.get(c)).cast(dtype)).cast(dtype))
     return out
 
 

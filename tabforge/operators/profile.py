@@ -78,6 +78,32 @@ def melt_numeric(df: DataFrame, cols: Sequence[str], key: str = "column_name", v
     return long.where(F.col(value).isNotNull())
 
 
+def _group_starts(long: DataFrame, group: str) -> DataFrame:
+    """Per group: its row count ``_n`` and the number of rows in earlier groups ``_start``.
+
+    One row per group, so the unpartitioned running sum runs over a table
+    as small as the number of groups.
+    """
+    sizes = long.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.withColumn(
+        "_start", F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+
+
+def exact_lower_medians(long: DataFrame, group: str, value: str) -> DataFrame:
+    """Lower median of ``value`` per group: the value at 1-based rank ``ceil(n / 2)``.
+
+    This is ``percentile_disc(0.5)``: the smallest value with at least half
+    of the group's values at or below it, so it always occurs in the data.
+    The rank is found by a distributed sort and numbering rather than an
+    aggregation buffer holding the whole group.
+    """
+    targets = _group_starts(long, group).select(
+        group, (F.col("_start") + F.ceil(F.col("_n") / 2)).cast("bigint").alias("_pos"))
+    numbered = global_positions(long, [F.col(group), F.col(value)], name="_pos")
+    return numbered.join(F.broadcast(targets.drop(group)), "_pos").select(group, F.col(value).alias("median"))
+
+
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
     """Interpolated quantiles (at 0-based position ``(n - 1) * q``) per group, exactly.
 
@@ -86,10 +112,7 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]
     numbered, and only the rows at the needed positions are kept.  Memory
     per task stays bounded however large a group is.
     """
-    sizes = long.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
+    starts = _group_starts(long, group)
     numbered = global_positions(long, [F.col(group), F.col(value)], name="_pos")
     wanted = []
     for i, q in enumerate(qs):

@@ -169,7 +169,7 @@ def upsert_reports(spark: SparkSession, root: str, batch: DataFrame, version: in
 def delivery_batches(deliveries: DataFrame) -> list[DataFrame]:
     """The deliveries cut into batches by the year they arrived in (a handful of batches)."""
     year = F.coalesce(F.year("loaded_at"), F.lit(0))
-    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().limit(1000).collect())
+    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().collect())
     return [deliveries.where(year == y) for y in years]
 
 
