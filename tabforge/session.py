@@ -11,15 +11,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tabforge") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tabforge",
+                  driver_memory: str | None = None) -> SparkSession:
     """Build (or return) a session with settings suited to these jobs.
 
     AQE is on so Spark can coalesce small shuffle partitions, split skewed
     ones and turn joins against small measured sides into broadcasts at run
-    time.  The UI stays off.
+    time.  The UI stays off.  ``driver_memory`` sizes the JVM heap when this
+    call starts the JVM; in local mode that heap also runs every task (the
+    default of 1 GiB is too small for eight concurrent forest-training tasks).
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -30,7 +30,7 @@ def odd_dir(data_root: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[*]", shuffle_partitions=8, app_name="tabforge-tests")
+    session = build_session(master="local[*]", shuffle_partitions=8, app_name="tabforge-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
