@@ -44,8 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir) from the
     session.  Only a local-mode session without one gets a fresh temporary
-    folder, which is then set on the session; a cluster session without a
-    shared folder is an error, since executors cannot share a local path.
+    folder, which becomes the context's checkpoint folder; a cluster session
+    without a shared folder is an error, since executors cannot share a
+    local path.
     """
     sc = spark.sparkContext
     found = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -55,10 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return found.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder all executors share")
+    # spark.checkpoint.dir cannot change on a running session, so the
+    # context's checkpoint folder (settable at run time) records the choice.
     path = tempfile.mkdtemp(prefix="tabforge-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
