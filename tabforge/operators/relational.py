@@ -91,13 +91,19 @@ def global_positions(df: DataFrame, order: Sequence[Column], n_partitions: int |
     """
     spark = df.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        spread.sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting needs no order, so it reads the range-partitioned rows before
+    # the sort.  Counting a struct of every column (never NULL, so it counts
+    # all rows) keeps this branch reading the same columns as the numbered
+    # rows; the two range exchanges are then identical and Spark runs the
+    # sample and the shuffle once and reuses them.
+    counts = spread.groupBy(F.spark_partition_id().alias("_pid")).agg(
+        F.count(F.struct(*[F.col(c) for c in df.columns])).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
