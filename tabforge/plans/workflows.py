@@ -261,7 +261,11 @@ def sales_feature_table(spark: SparkSession, table_dir: str, output_dir: str | N
     labels kept) and saved beside the table, so new reports get the same
     codes and scaling.  Returns the written table.
     """
-    reports = latest_reports(spark, table_dir)
+    # The preparation's fits and the transform each read the deduplicated
+    # reports; a reliable checkpoint in the shared folder runs the dedupe
+    # shuffle once and survives lost executors.
+    checkpoint_root(spark)
+    reports = latest_reports(spark, table_dir).checkpoint()
     prep = sales_preparation().fit(reports)
     root = output_dir or scratch_path(spark, "sales-features")
     model_store.save_new(prep, f"{root}/preparation")
