@@ -82,7 +82,9 @@ def _group_starts(long: DataFrame, group: str) -> DataFrame:
     """Per group: its row count ``_n`` and the number of rows in earlier groups ``_start``.
 
     One row per group, so the unpartitioned running sum runs over a table
-    as small as the number of groups.
+    as small as the number of groups.  Callers group by a key with few
+    values (the name of a profiled column), which also bounds the
+    per-group tables that the quantile helpers broadcast.
     """
     sizes = long.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     return sizes.withColumn(
