@@ -6,6 +6,7 @@ Row dropping and constant fills are single Spark calls (``df.na.drop``,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.recode import nan_to_null
 from tabforge.operators.profile import exact_lower_medians, melt_numeric
-from tabforge.operators.relational import attach_small
+from tabforge.operators.relational import attach_small, one_row
 
 
 def fit_imputer(df: DataFrame, cols: Sequence[str], strategy: str, relative_error: float = 0.001,
@@ -32,6 +33,35 @@ def fit_imputer(df: DataFrame, cols: Sequence[str], strategy: str, relative_erro
     return imp.fit(df)
 
 
+def impute_approx_median(df: DataFrame, cols: Sequence[str], relative_error: float = 0.001,
+                         suffix: str = "_imputed") -> DataFrame:
+    """Append ``<c><suffix>`` with gaps set to a present value ranked within ``relative_error * n`` of ``ceil(n / 2)``.
+
+    One aggregate pass gives every column's present count and a mergeable
+    quantile sketch at half the stated error.  A sketch's answer can sit up
+    to about two ranks beyond its relative error, so the sketch keeps the
+    bound once ``relative_error * n >= 4``; a column with fewer present
+    values (at most ``4 / relative_error``) gets the exact lower median
+    instead, a distributed sort of that few values.
+    """
+    accuracy = math.ceil(2 / relative_error)
+    aggs = []
+    for i, c in enumerate(cols):
+        v = nan_to_null(c).cast("double")
+        aggs += [F.count(v).alias(f"n{i}"), F.percentile_approx(v, 0.5, accuracy).alias(f"m{i}")]
+    stats = one_row(df.agg(*aggs))
+    fills = {c: stats[f"m{i}"] for i, c in enumerate(cols)}
+    few = [c for i, c in enumerate(cols) if stats[f"n{i}"] * relative_error < 4]
+    if few:
+        exact = exact_lower_medians(melt_numeric(df, few), "column_name", "value")
+        fills.update({r["column_name"]: r["median"] for r in exact.limit(len(few)).collect()})
+    out = df
+    for c in cols:
+        dtype = df.schema[c].dataType.simpleString()
+        out = out.withColumn(c + suffix, F.coalesce(nan_to_null(c), F.lit(fills.get(c)).cast(dtype)).cast(dtype))
+    return out
+
+
 def impute_exact_median(df: DataFrame, cols: Sequence[str], suffix: str = "_imputed") -> DataFrame:
     """Append ``<c><suffix>`` with gaps set to the exact lower median of ``c``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.recode import nan_to_null
-from tabforge.operators.missing import fit_imputer, impute_exact_median, impute_group_mean as _impute_group_mean
+from tabforge.operators.missing import fit_imputer, impute_approx_median, impute_exact_median, impute_group_mean as _impute_group_mean
 from tabforge.sources.tables import load_table
 
 STAFF_NUMBERS = ["age", "experience", "salary"]
@@ -127,8 +127,8 @@ FROM staff_records r, m
 
 
 def impute_median_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Staff with ``<c>_imputed`` columns: gaps set to a sketch median (rank error 0.001)."""
-    return _imputed(spark, table_dir, "median", 0.001)
+    """Staff with ``<c>_imputed`` columns: gaps set to a median within rank error 0.001 (a sketch on large columns)."""
+    return impute_approx_median(_staff(spark, table_dir), STAFF_NUMBERS, 0.001)
 
 
 def impute_mode(spark: SparkSession, table_dir: str) -> DataFrame:
