@@ -154,3 +154,41 @@ def test_saved_pipelines_score_raw_rows(spark, small_dir, scratch):
                                  "respondent_id long, age int, gender string, education string, review string")
     out = model.transform(rows).select("predicted_purchase").toPandas()
     assert set(out["predicted_purchase"]) <= {"Yes", "No"} and len(out) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_linear_fit_multiple_matches_least_squares(spark, data_root, folder):
+    table_dir = os.path.join(data_root, folder)
+    fish = pd.read_parquet(os.path.join(table_dir, "fish_catch.parquet"))
+    fish = fish.dropna(subset=[*modelling.FISH_FEATURES, "weight"])
+    beta = _ols(fish[modelling.FISH_FEATURES].to_numpy(float), fish["weight"].to_numpy(float))
+    got = modelling.linear_fit_multiple(spark, table_dir).toPandas()
+    assert list(got["term"]) == ["intercept", *modelling.FISH_FEATURES]
+    np.testing.assert_allclose(got["coefficient"].to_numpy(), beta, rtol=1e-5, atol=1e-6)
+
+
+def test_logistic_predict_scores_held_out_rows_with_the_train_fit(spark, mid_dir):
+    loans = pd.read_parquet(os.path.join(mid_dir, "loan_applications.parquet"))
+    loans = loans.dropna(subset=[*modelling.LOAN_FEATURES, "defaulted"])
+    test = loans["application_id"].map(_is_test)
+    beta = _newton_logistic(loans.loc[~test, modelling.LOAN_FEATURES].to_numpy(float),
+                            loans.loc[~test, "defaulted"].to_numpy(float))
+    held = loans[test].sort_values("application_id")
+    want_margin = np.column_stack([np.ones(len(held)), held[modelling.LOAN_FEATURES].to_numpy(float)]) @ beta
+    got = modelling.logistic_predict(spark, mid_dir).toPandas().sort_values("application_id")
+    assert list(got["application_id"]) == list(held["application_id"])
+    np.testing.assert_allclose(got["margin"].to_numpy(), want_margin, rtol=1e-3, atol=1e-4)
+    np.testing.assert_allclose(got["probability"].to_numpy(), 1 / (1 + np.exp(-got["margin"].to_numpy())), rtol=1e-12)
+    assert ((got["probability"] > 0.5).astype(int) == got["prediction"]).all()
+
+
+def test_forest_regress_obeys_its_laws(spark, mid_dir):
+    fish = pd.read_parquet(os.path.join(mid_dir, "fish_catch.parquet"))
+    fish = fish.dropna(subset=[*modelling.FISH_FEATURES, "weight"])
+    test = fish["catch_id"].map(_is_test)
+    train_weights = fish.loc[~test, "weight"]
+    got = modelling.forest_regress(spark, mid_dir).toPandas()
+    assert sorted(got["catch_id"]) == sorted(fish.loc[test, "catch_id"])
+    assert (got["prediction"] >= train_weights.min() - 1e-9).all()
+    assert (got["prediction"] <= train_weights.max() + 1e-9).all()
+    assert float(np.mean((got["prediction"] - got["weight"]) ** 2)) < float(np.var(got["weight"]))
