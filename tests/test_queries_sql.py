@@ -1,4 +1,4 @@
-"""Every reporting query against its reference SQL, run by DuckDB over the same tables.
+"""Every reporting query against the SQL that states its result, run by DuckDB over the same tables.
 
 The small scale and the odd tables (NULLs, NaN, repeated rows and keys)
 are both checked; the SQL states each query's result independently of
