@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.bins import equal_width_bin
 from tabforge.operators.relational import one_row
+from tabforge.session import checkpoint_root
 
 
 def _c(c: Column | str) -> Column:
@@ -136,7 +137,10 @@ def roc_auc(df: DataFrame, label: str, score: str, n_partitions: int | None = No
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_score = df.groupBy(F.col(score).alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    ranged = per_score.repartitionByRange(n, "s").withColumn("_pid", F.spark_partition_id())
+    # Range bounds are re-sampled by every job that runs the exchange; the
+    # checkpoint fixes each score's partition once for the offsets and the sums.
+    checkpoint_root(spark)
+    ranged = per_score.repartitionByRange(n, "s").withColumn("_pid", F.spark_partition_id()).checkpoint()
     inner = Window.partitionBy("_pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below_in", F.coalesce(F.sum("neg").over(inner), F.lit(0)))
     offsets = ranged.groupBy("_pid").agg(F.sum("neg").alias("_pneg")).withColumn(

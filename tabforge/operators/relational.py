@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import checkpoint_root
+
 # Largest statistics table that is brought to the driver and broadcast; a
 # larger one is joined with a shuffle instead.
 MAX_BROADCAST_ROWS = 100_000
@@ -91,19 +93,21 @@ def global_positions(df: DataFrame, order: Sequence[Column], n_partitions: int |
     """
     spark = df.sparkSession
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, *order)
+    # A range exchange draws its bounds from a fresh sample in every job
+    # that runs it, so two reads of the same plan can split rows at
+    # different points.  The partitioned, locally numbered rows are
+    # therefore written once (a reliable checkpoint in the shared folder,
+    # which also survives lost executors), and the counts and the numbering
+    # both read those stored partition ids.
+    checkpoint_root(spark)
     ranged = (
-        spread.sortWithinPartitions(*order)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    # Counting needs no order, so it reads the range-partitioned rows before
-    # the sort.  Counting a struct of every column (never NULL, so it counts
-    # all rows) keeps this branch reading the same columns as the numbered
-    # rows; the two range exchanges are then identical and Spark runs the
-    # sample and the shuffle once and reuses them.
-    counts = spread.groupBy(F.spark_partition_id().alias("_pid")).agg(
-        F.count(F.struct(*[F.col(c) for c in df.columns])).alias("_n"))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
