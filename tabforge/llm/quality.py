@@ -53,12 +53,12 @@ def measure(docs: DataFrame, text_column: str = "text", stratum_column: str = "l
           .withColumn("windows", shingle_hashes(F.col("hashes"), WINDOW)))
     # Equal windows become neighbours by sorting; only texts that have any are sorted.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    df = df.withColumn("ordered", F.when(repeats, F.array_sort(
+    df = df.withColumn("ordered", F.when(repeats, F.sort_array(
         F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))))
     ordered = F.col("ordered")
     places = F.transform(F.filter(ordered, lambda x, i: F.coalesce(x["h"] == F.get(ordered, i - 1)["h"], F.lit(False))
                                   | F.coalesce(x["h"] == F.get(ordered, i + 1)["h"], F.lit(False))), lambda x: x["at"])
-    df = df.withColumn("places", F.array_sort(places))
+    df = df.withColumn("places", F.sort_array(places))
     spans = F.transform("places", lambda at, i: F.least(F.lit(WINDOW), F.get(F.col("places"), i + 1) - at))
     covered = F.coalesce(F.aggregate(spans, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0))
     count = lambda mark: F.char_length("text") - F.char_length(F.replace("text", F.lit(mark)))
@@ -81,8 +81,11 @@ def measure(docs: DataFrame, text_column: str = "text", stratum_column: str = "l
             above = above | (F.col(name) > ladder[at])
         level = F.when(above, at) if level is None else level.when(above, at)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return df.select("row", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                     failed.alias("base_failed"), level.alias("level"), *measures)
+    # Filters on the result stay above a generator; further down they would repeat the array work for every element.
+    names = ["stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "level",
+             *measures]
+    df = df.withColumns({"base_failed": failed, "level": level})
+    return df.select("row", F.inline(F.array(F.struct(*names))))
 
 
 def _log_factorial(n: Column) -> Column:
