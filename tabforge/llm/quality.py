@@ -28,7 +28,6 @@ LADDERS = {
     "symbols_per_word": [2.0, 1.5, 1.2, 1.0, 0.8, 0.6, 0.4, 0.3],
     "exclamations_per_word": [1.5, 1.2, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3],
     "repeated_lines": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3],
-    "repeated_words": [0.2, 0.19, 0.18, 0.17, 0.16, 0.15, 0.14, 0.13],
     "word_length": [40.0, 30.0, 25.0, 22.0, 20.0, 18.0, 16.0, 15.0],
 }
 LEVELS = len(LADDERS["word_length"])
@@ -71,7 +70,6 @@ def measure(docs: DataFrame, text_column: str = "text", stratum_column: str = "l
     measures = {"symbols_per_word": share("n_symbols", "n_words"),
                 "exclamations_per_word": share("n_exclamations", "n_words"),
                 "repeated_lines": share("n_dup_lines", "n_lines"),
-                "repeated_words": share("n_repeat_words", "n_words"),
                 "word_length": share("word_chars", "n_words")}
     df = df.withColumns(measures)
     level: Column | None = None
