@@ -37,24 +37,14 @@ def impute_approx_median(df: DataFrame, cols: Sequence[str], relative_error: flo
                          suffix: str = "_imputed") -> DataFrame:
     """Append ``<c><suffix>`` with gaps set to a present value ranked within ``relative_error * n`` of ``ceil(n / 2)``.
 
-    One aggregate pass gives every column's present count and a mergeable
-    quantile sketch at half the stated error.  A sketch's answer can sit up
-    to about two ranks beyond its relative error, so the sketch keeps the
-    bound once ``relative_error * n >= 4``; a column with fewer present
-    values (at most ``4 / relative_error``) gets the exact lower median
-    instead, a distributed sort of that few values.
+    One aggregate pass builds a mergeable quantile sketch per column.  Its
+    accuracy is at least ten times finer than the stated error, which also
+    keeps columns with few present values within the bound.
     """
-    accuracy = math.ceil(2 / relative_error)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = nan_to_null(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.percentile_approx(v, 0.5, accuracy).alias(f"m{i}")]
-    stats = one_row(df.agg(*aggs))
+    accuracy = max(10_000, math.ceil(10 / relative_error))
+    stats = one_row(df.agg(*[F.percentile_approx(nan_to_null(c).cast("double"), 0.5, accuracy).alias(f"m{i}")
+                             for i, c in enumerate(cols)]))
     fills = {c: stats[f"m{i}"] for i, c in enumerate(cols)}
-    few = [c for i, c in enumerate(cols) if stats[f"n{i}"] * relative_error < 4]
-    if few:
-        exact = exact_lower_medians(melt_numeric(df, few), "column_name", "value")
-        fills.update({r["column_name"]: r["median"] for r in exact.limit(len(few)).collect()})
     out = df
     for c in cols:
         dtype = df.schema[c].dataType.simpleString()

@@ -58,7 +58,8 @@ def forest_regressor_pipeline(features: Sequence[str], label: str, pre: Sequence
                               depth: int = 10, seed: int = 42, max_bins: int = 32,
                               subset: str = "all") -> Pipeline:
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
-                               seed=seed, maxBins=max_bins, featureSubsetStrategy=subset)
+                               seed=seed, maxBins=max_bins, featureSubsetStrategy=subset, maxMemoryInMB=1024,
+                               cacheNodeIds=True)
     return Pipeline(stages=[*pre, assembler(features), rf])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tabforge.functions.bins import equal_width_bin
 from tabforge.operators.relational import global_positions, one_row
+from tabforge.session import checkpoint_root
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING = (T.FloatType, T.DoubleType)
@@ -92,30 +93,48 @@ def _group_starts(long: DataFrame, group: str) -> DataFrame:
     )
 
 
+def ranked_values(long: DataFrame, group: str, value: str) -> DataFrame:
+    """Each distinct (group, value) with the first and last 1-based position of its rows in that order.
+
+    Equal values are counted before anything is sorted, so a value that
+    fills half a column is one row here.  The distinct values are
+    range-partitioned once (a checkpoint, since range bounds are drawn anew
+    by every job) and numbered by running sums within and across partitions.
+    """
+    spark = long.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = (long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(n, group, value)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    inner = Window.partitionBy("_pid").orderBy(group, value).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid").agg(F.sum("_c").alias("_all")).select(
+        "_pid", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_before"))
+    last = F.col("_before") + F.col("_upto")
+    return (ranged.withColumn("_upto", F.sum("_c").over(inner)).join(F.broadcast(offsets), "_pid")
+            .select(group, value, (last - F.col("_c") + 1).alias("_first"), last.alias("_last")))
+
+
 def exact_lower_medians(long: DataFrame, group: str, value: str) -> DataFrame:
     """Lower median of ``value`` per group: the value at 1-based rank ``ceil(n / 2)``.
 
     This is ``percentile_disc(0.5)``: the smallest value with at least half
     of the group's values at or below it, so it always occurs in the data.
-    The rank is found by a distributed sort and numbering rather than an
-    aggregation buffer holding the whole group.
     """
     targets = _group_starts(long, group).select(
         group, (F.col("_start") + F.ceil(F.col("_n") / 2)).cast("bigint").alias("_pos"))
-    numbered = global_positions(long, [F.col(group), F.col(value)], name="_pos")
-    return numbered.join(F.broadcast(targets.drop(group)), "_pos").select(group, F.col(value).alias("median"))
+    return (ranked_values(long, group, value).join(F.broadcast(targets), group)
+            .where(F.col("_pos").between(F.col("_first"), F.col("_last"))).select(group, F.col(value).alias("median")))
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
     """Interpolated quantiles (at 0-based position ``(n - 1) * q``) per group, exactly.
 
-    Instead of holding every distinct value of a group in one aggregation
-    buffer, the values are sorted with a range-partitioned distributed sort,
-    numbered, and only the rows at the needed positions are kept.  Memory
-    per task stays bounded however large a group is.
+    Only the distinct values around the needed positions are kept (see
+    ``ranked_values``), so memory per task stays bounded however large a
+    group or a single value is.
     """
     starts = _group_starts(long, group)
-    numbered = global_positions(long, [F.col(group), F.col(value)], name="_pos")
     wanted = []
     for i, q in enumerate(qs):
         wanted.append(F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")))
@@ -127,7 +146,8 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]
         F.struct(F.lit(0).alias("side"), (F.col("_start") + F.col("_lo") + 1).alias("pos")),
         F.struct(F.lit(1).alias("side"), (F.col("_start") + F.least(F.col("_lo") + 1, F.col("_n") - 1) + 1).alias("pos")),
     )).alias("_p")).select(group, "qi", "_frac", "_p.side", "_p.pos")
-    hits = numbered.select(F.col("_pos").alias("pos"), F.col(value).alias("_v")).join(F.broadcast(picks), "pos")
+    hits = (ranked_values(long, group, value).withColumnRenamed(value, "_v").join(F.broadcast(picks), group)
+            .where(F.col("pos").between(F.col("_first"), F.col("_last"))))
     return hits.groupBy(group, "qi").agg(
         (F.first(F.when(F.col("side") == 0, F.col("_v")), ignorenulls=True)
          + F.first("_frac") * (F.first(F.when(F.col("side") == 1, F.col("_v")), ignorenulls=True)

@@ -69,7 +69,8 @@ def ingest_sales_feed(deliveries: DataFrame, clean_path: str, quarantine_path: s
     good = good.withColumn("period_month", F.date_format("period_start", "yyyy-MM"))
     good = good.repartitionByRange(n, "period_month", "report_id").dropDuplicates()
     good.write.mode("errorifexists").partitionBy("period_month").parquet(clean_path)
-    return spark.read.parquet(clean_path).select(*SALES_COLUMNS)
+    # The declared schema also reads a delivery without any good row.
+    return spark.read.schema(OUTLET_SALES).parquet(clean_path).select(*SALES_COLUMNS)
 
 
 def sales_feed_ingest(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,19 +150,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(OUTLET_SALES).parquet(latest) if latest else None
 
 
-def upsert_reports(spark: SparkSession, root: str, batch: DataFrame, version: int) -> str:
-    """Merge ``batch`` into the current table under ``root`` as version ``version``.
+def upsert_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
+    """Merge ``batch`` into the current table under ``root`` as its next version; returns the new folder.
 
-    The merge reads the latest completed version below ``version``, so
-    re-running the same version after a failure recomputes the same table.
-    A version already completed is not written again.
+    Merging is idempotent, so a batch that is merged again after a failure
+    gives the same table in a further version; no batch is ever skipped.
+    One writer at a time may merge into a table.
     """
     done = completed_versions(spark, root)
-    if version in done:
-        return done[version]
-    previous = version_before(spark, root, version)
-    current = spark.read.schema(OUTLET_SALES).parquet(previous) if previous else None
-    out = new_version_path(root, version)
+    latest = max(done, default=0)
+    current = spark.read.schema(OUTLET_SALES).parquet(done[latest]) if done else None
+    out = new_version_path(root, latest + 1)
     merge_latest(current, batch).write.mode("errorifexists").parquet(out)
     return out
 
@@ -177,8 +176,8 @@ def sales_report_upsert(spark: SparkSession, table_dir: str, output_dir: str | N
     """Merge the sales report deliveries, batch by batch, into the current table keyed by report."""
     root = output_dir or scratch_path(spark, "current-sales")
     deliveries = load_table(spark, table_dir, "outlet_sales")
-    for version, batch in enumerate(delivery_batches(deliveries), start=1):
-        upsert_reports(spark, root, batch, version)
+    for batch in delivery_batches(deliveries):
+        upsert_reports(spark, root, batch)
     return read_current(spark, root)
 
 

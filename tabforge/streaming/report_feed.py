@@ -8,18 +8,20 @@ order) feeds ``foreachBatch``.  Each micro-batch
 3. upserts the rest into the versioned current-reports table (the latest
    delivery of a report wins, copies count once);
 4. optionally refreshes the weekly totals per outlet for exactly the
-   (outlet, week) groups the batch touched, from the new current table,
-   so a correction replaces the old value and a late report lands in its
-   own week whenever it arrives.
-
-Progress lives in the stream checkpoint.  Every output is a new folder
-named after the micro-batch id, and a batch whose outputs already
-completed is skipped, so a batch replayed after a crash or restart is
-applied exactly once; nothing is dropped for being late.
+   (outlet, week) groups that the batch's reports are in now or were in
+   before, so a correction replaces the old value, also when it moves a
+   report, and a late report lands in its own week whenever it arrives.
+
+Progress lives in the stream checkpoint.  Every merge writes a new version
+folder.  Merging a batch again changes nothing, so a batch replayed after a
+crash, or a stream started anew with another checkpoint, neither loses nor
+doubles a delivery; nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,8 @@ from tabforge.plans.ingest import (
     SALES_COLUMNS,
     clean_values,
     completed_versions,
-    merge_latest,
     new_version_path,
+    upsert_reports,
     version_before,
 )
 from tabforge.sources.tables import OUTLET_SALES
@@ -49,18 +51,16 @@ def weekly_totals(reports: DataFrame) -> DataFrame:
     )
 
 
-def refresh_totals(previous: DataFrame | None, current: DataFrame, touched: DataFrame) -> DataFrame:
+def refresh_totals(previous: DataFrame, current: DataFrame, touched: DataFrame) -> DataFrame:
     """Totals after a batch: untouched groups as before, touched groups recomputed.
 
-    ``touched`` (distinct groups of one batch) is bounded by outlets times
+    A touched group that has no report left disappears.  ``touched`` is bounded by outlets times
     weeks; when it is small it is broadcast, so neither big side shuffles
     for the semi and anti joins.
     """
     n = touched.limit(MAX_BROADCAST_ROWS + 1).count()
     keys = F.broadcast(touched) if n <= MAX_BROADCAST_ROWS else touched
     fresh = weekly_totals(current.join(keys, WEEK_KEYS, "left_semi"))
-    if previous is None:
-        return fresh
     return previous.join(keys, WEEK_KEYS, "left_anti").unionByName(fresh)
 
 
@@ -78,25 +78,36 @@ class ReportFeedSink:
         batch = batch.persist()
         try:
             bad = F.col("report_id").isNull() | F.col("loaded_at").isNull()
-            if version not in completed_versions(spark, self.quarantine_root):
-                batch.where(bad).write.mode("errorifexists").parquet(new_version_path(self.quarantine_root, version))
+            # Batches are numbered per stream, so each stream has a quarantine folder of its own.
+            stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
+            rejected = f"{self.quarantine_root}/{stream}"
+            if batch_id + 1 not in completed_versions(spark, rejected):
+                batch.where(bad).write.mode("errorifexists").parquet(new_version_path(rejected, batch_id + 1))
             good = clean_values(batch.where(~bad))
-            current_done = completed_versions(spark, self.current_root)
-            if version not in current_done:
-                previous = version_before(spark, self.current_root, version)
-                before = spark.read.schema(OUTLET_SALES).parquet(previous) if previous else None
-                merge_latest(before, good).write.mode("errorifexists").parquet(
-                    new_version_path(self.current_root, version))
-            if self.totals_root and version not in completed_versions(spark, self.totals_root):
-                current = spark.read.schema(OUTLET_SALES).parquet(completed_versions(spark, self.current_root)[version])
-                prev_totals = version_before(spark, self.totals_root, version)
-                before = spark.read.schema(TOTALS_SCHEMA).parquet(prev_totals) if prev_totals else None
-                touched = good.select(*WEEK_KEYS).distinct()
-                refresh_totals(before, current, touched).write.mode("errorifexists").parquet(
-                    new_version_path(self.totals_root, version))
+            upsert_reports(spark, self.current_root, good)
+            if self.totals_root:
+                self.refresh(spark, good.select("report_id").distinct())
         finally:
             batch.unpersist()
 
+    def refresh(self, spark: SparkSession, reports: DataFrame) -> None:
+        """Bring the weekly totals up to the current table, in which only ``reports`` changed.
+
+        Totals carry the version number of the table they were taken from,
+        which tells where the reports were counted before.
+        """
+        tables, totals = completed_versions(spark, self.current_root), completed_versions(spark, self.totals_root)
+        version, known = max(tables), max(totals, default=None)
+        current = spark.read.schema(OUTLET_SALES).parquet(tables[version])
+        if known is None:
+            fresh = weekly_totals(current)
+        else:
+            counted = spark.read.schema(OUTLET_SALES).parquet(tables[known])
+            touched = (current.join(reports, "report_id", "left_semi").select(*WEEK_KEYS)
+                       .unionByName(counted.join(reports, "report_id", "left_semi").select(*WEEK_KEYS)).distinct())
+            fresh = refresh_totals(spark.read.schema(TOTALS_SCHEMA).parquet(totals[known]), current, touched)
+        fresh.write.mode("errorifexists").parquet(new_version_path(self.totals_root, version))
+
 
 def start_report_feed(spark: SparkSession, source_dir: str, current_root: str, quarantine_root: str,
                       checkpoint_dir: str, totals_root: str | None = None,
