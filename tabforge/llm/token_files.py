@@ -44,7 +44,7 @@ def _u32(*values: int) -> bytes:
 class ShardWriter:
     """Appends documents to one open shard; ``close`` writes the tables."""
 
-    def __init__(self, out, id_bytes: int, level: int = 3):
+    def __init__(self, out, id_bytes: int, level: int = 1):
         self.out, self.kind = out, f"<u{id_bytes}"
         self.packer = zstandard.ZstdCompressor(level=level, write_checksum=True)
         self.keys: list[int] = []

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # A worker forgets its words beyond this many, so its memory stays bounded.
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 1_000_000
 # Texts are handled in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 # New words are encoded in texts of this many.
@@ -93,8 +93,8 @@ class ByteBpeEncoder:
         """Encode the new words: ordinary ones many to a text, since each starts with its own space."""
         if not self.new:
             return
-        alone = np.fromiter((w[0:1] != " " or not w[1:].strip() or w[1].isspace() or w[-1].isspace()
-                             for w in self.new), bool, len(self.new))
+        # Ordinary: one space, then something that neither starts nor ends with white space.
+        alone = np.array([len(w) < 2 or w.strip() != w[1:] for w in self.new])
         lengths = np.zeros(len(self.new), np.int64)
         joined = np.flatnonzero(~alone)
         texts = ["".join([self.new[i] for i in joined[a:a + JOINED_WORDS]])
@@ -104,12 +104,11 @@ class ByteBpeEncoder:
         lengths[joined] = np.diff(opens, append=len(flat))
         starts = np.zeros(len(self.new), np.int64)
         starts[joined] = opens
-        parts, end = [flat], len(flat)
-        for i in np.flatnonzero(alone).tolist():
-            parts.append(self._ids([self.new[i]]))
-            starts[i], lengths[i] = end, len(parts[-1])
-            end += len(parts[-1])
-        flat = np.concatenate(parts)
+        single = [e.ids for e in self.tokenizer.encode_batch_fast([self.new[i] for i in np.flatnonzero(alone)],
+                                                                  add_special_tokens=False)]
+        lengths[alone] = [len(ids) for ids in single]
+        starts[alone] = len(flat) + np.cumsum(lengths[alone]) - lengths[alone]
+        flat = np.concatenate([flat, np.array([i for ids in single for i in ids], np.uint32)])
         self.starts = np.concatenate([self.starts, len(self.ids) + starts])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, flat])
