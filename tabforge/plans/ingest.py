@@ -5,11 +5,13 @@ reason to a quarantine folder, drops exact re-deliveries and writes the
 clean table partitioned by the month of ``period_start``.
 
 ``upsert_reports`` merges a batch of deliveries into a versioned current
-table keyed by ``report_id``: each merge writes a new version folder
-(``v=<n>-<id>``) and never touches older ones, so a reader always sees a
-complete version and a failed merge leaves the table as it was.  The
-latest delivery of a report wins; merging the same batch again, or the
-batches in another order, gives the same table.
+table keyed by ``report_id``.  The table is stored by the month of
+``period_start``; a version (``v=<n>-<id>``) is a short list of the folder
+that holds each month.  A merge writes new folders for the months that the
+batch touches and a new list, and never changes what is there, so a reader
+always sees a complete version and a failed merge leaves the table as it
+was.  The latest delivery of a report wins; merging the same batch again,
+or the batches in another order, gives the same table.
 
 Every folder is written once: targets that already exist are an error,
 and nothing is ever deleted.
@@ -19,16 +21,21 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabforge.functions.recode import nan_to_null
 from tabforge.operators.relational import latest_per_key
-from tabforge.session import scratch_path
+from tabforge.session import checkpoint_root, scratch_path
 from tabforge.sources.tables import OUTLET_SALES, load_table
 
 SALES_COLUMNS = [f.name for f in OUTLET_SALES.fields]
+MONTH = "period_month"
+# A version of the current table: the folder, relative to the table's, of every month.
+VERSION_SCHEMA = StructType([StructField(MONTH, StringType()), StructField("folder", StringType())])
 
 # Ordering that decides between two deliveries of one report: the later
 # arrival wins; the remaining columns break exact ties deterministically.
@@ -66,9 +73,9 @@ def ingest_sales_feed(deliveries: DataFrame, clean_path: str, quarantine_path: s
     checked = deliveries.withColumn("reason", rejection_reason())
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     good = clean_values(checked.where(F.col("reason").isNull()).drop("reason"))
-    good = good.withColumn("period_month", F.date_format("period_start", "yyyy-MM"))
-    good = good.repartitionByRange(n, "period_month", "report_id").dropDuplicates()
-    good.write.mode("errorifexists").partitionBy("period_month").parquet(clean_path)
+    good = good.withColumn(MONTH, F.date_format("period_start", "yyyy-MM"))
+    good = good.repartitionByRange(n, MONTH, "report_id").dropDuplicates()
+    good.write.mode("errorifexists").partitionBy(MONTH).parquet(clean_path)
     # The declared schema also reads a delivery without any good row.
     return spark.read.schema(OUTLET_SALES).parquet(clean_path).select(*SALES_COLUMNS)
 
@@ -100,12 +107,9 @@ def latest_deliveries(df: DataFrame) -> DataFrame:
     return latest_per_key(df, "report_id", "loaded_at", tie_break=TIE_BREAK_COLUMNS)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current table after a batch: per report the latest delivery of either side."""
-    rows = batch.select(*SALES_COLUMNS)
-    if current is not None:
-        rows = current.select(*SALES_COLUMNS).unionByName(rows)
-    return latest_deliveries(rows)
+def month_of_report() -> Column:
+    """The month a report is stored under; reports without a period share one."""
+    return F.coalesce(F.date_format("period_start", "yyyy-MM"), F.lit("none"))
 
 
 _VERSION = re.compile(r"v=(\d+)-[0-9a-f]+")
@@ -145,31 +149,73 @@ def new_version_path(root: str, version: int) -> str:
     return f"{root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+def _month_folders(spark: SparkSession, version_path: str) -> dict[str, str]:
+    return {r[MONTH]: r.folder for r in spark.read.schema(VERSION_SCHEMA).parquet(version_path).collect()}
+
+
+def _read_folders(spark: SparkSession, root: str, folders: Collection[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], OUTLET_SALES)
+    return spark.read.schema(OUTLET_SALES).parquet(*[f"{root}/{folder}" for folder in folders])
+
+
+def read_version(spark: SparkSession, root: str, version_path: str, months: Collection[str] | None = None) -> DataFrame:
+    """The current table as of a version, or only some months of it."""
+    found = _month_folders(spark, version_path)
+    return _read_folders(spark, root, [f for m, f in found.items() if months is None or m in months])
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current table under ``root``; empty when nothing was merged yet."""
     latest = version_before(spark, root)
-    return spark.read.schema(OUTLET_SALES).parquet(latest) if latest else None
+    return read_version(spark, root, latest) if latest else _read_folders(spark, root, [])
 
 
 def upsert_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the current table under ``root`` as its next version; returns the new folder.
+    """Merge ``batch`` into the current table under ``root`` as its next version; returns the version's path.
 
+    Only the months that the batch's reports are in, or were in before, are
+    read in full and rewritten; of the others only the keys are read.
     Merging is idempotent, so a batch that is merged again after a failure
     gives the same table in a further version; no batch is ever skipped.
     One writer at a time may merge into a table.
     """
     done = completed_versions(spark, root)
     latest = max(done, default=0)
-    current = spark.read.schema(OUTLET_SALES).parquet(done[latest]) if done else None
+    folders = _month_folders(spark, done[latest]) if done else {}
+    checkpoint_root(spark)
+    rows = latest_deliveries(batch.select(*SALES_COLUMNS)).checkpoint()
+    if folders:
+        held = _read_folders(spark, root, folders.values()).select("report_id", month_of_report().alias(MONTH))
+        moved = held.join(rows.select("report_id"), "report_id", "left_semi").select(MONTH)
+        touched = {r[0] for r in moved.union(rows.select(month_of_report())).distinct().collect()}
+        before = _read_folders(spark, root, [f for m, f in folders.items() if m in touched])
+        rows = latest_deliveries(before.unionByName(rows))
+        folders = {m: f for m, f in folders.items() if m not in touched}
+    data = f"months-{uuid.uuid4().hex}"
+    # Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
+    (rows.withColumn(MONTH, month_of_report()).hint("rebalance", F.col(MONTH))
+     .write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}"))
+    fs, path = _hadoop_path(spark, f"{root}/{data}")
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(f"{MONTH}="):
+            folders[name.removeprefix(f"{MONTH}=")] = f"{data}/{name}"
     out = new_version_path(root, latest + 1)
-    merge_latest(current, batch).write.mode("errorifexists").parquet(out)
+    spark.createDataFrame(sorted(folders.items()), VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(out)
     return out
 
 
 def delivery_batches(deliveries: DataFrame) -> list[DataFrame]:
-    """The deliveries cut into batches by the year they arrived in (a handful of batches)."""
-    year = F.coalesce(F.year("loaded_at"), F.lit(0))
-    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().collect())
-    return [deliveries.where(year == y) for y in years]
+    """The deliveries cut into batches by the year they arrived in (a handful of batches).
+
+    A batch is a range of arrival times, which the scan can skip by.
+    """
+    arrived = F.col("loaded_at")
+    start = lambda year: F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+    years = {r[0] for r in deliveries.select(F.year(arrived)).distinct().collect()}
+    undated = [deliveries.where(arrived.isNull())] if None in years else []
+    return undated + [deliveries.where((arrived >= start(y)) & (arrived < start(y + 1))) for y in sorted(years - {None})]
 
 
 def sales_report_upsert(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:

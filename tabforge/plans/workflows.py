@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import sales_codes as codes
-from tabforge.operators.features import DictionaryEncoder, GroupMeanImputer, PopulationScaler, frequency_indexer
+from tabforge.operators.features import (
+    DictionaryEncoder,
+    GroupMeanImputer,
+    PopulationScaler,
+    TextIndexer,
+    frequency_indexer,
+)
 from tabforge.operators.metrics import (
     actual_vs_predicted,
     binary_outcomes,
@@ -199,13 +205,14 @@ def purchase_forest_classifier(spark: SparkSession, table_dir: str, model_dir: s
     answers = load_table(spark, table_dir, "purchase_responses").na.drop(how="any")
     label_index = StringIndexer(inputCol="purchased", outputCol="label", stringOrderType="frequencyDesc").fit(answers)
     answers = label_index.transform(answers)
-    indexer = frequency_indexer(PURCHASE_CATEGORIES, [f"{c}_index" for c in PURCHASE_CATEGORIES],
+    indexer = frequency_indexer(["gender", "education"], ["gender_index", "education_index"],
                                 handle_invalid="keep").fit(answers)
+    reviews = TextIndexer(inputCol="review", outputCol="review_index").fit(answers)
     codes_stage = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"CAST({c}_index AS DOUBLE) AS {c}_code" for c in PURCHASE_CATEGORIES) + " FROM __THIS__")
     features = ["age", *[f"{c}_code" for c in PURCHASE_CATEGORIES]]
     train, test = _split(answers, "respondent_id")
-    fitted = forest_classifier_pipeline(features, "label", pre=[indexer, codes_stage], trees=20, depth=5,
+    fitted = forest_classifier_pipeline(features, "label", pre=[indexer, reviews, codes_stage], trees=20, depth=5,
                                         seed=SPLIT_SEED).fit(train)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_purchase", labels=label_index.labels)
     _save(spark, PipelineModel(stages=[*fitted.stages, to_text]), "purchase-forest-model", model_dir)
@@ -229,8 +236,8 @@ def sales_preparation(fat_default: int | None = None) -> Pipeline:
     3. ``outlet_code`` = 0-based ascending rank of the outlet identifier;
     4. population z-scores of weight, visibility, price and opening year.
 
-    Every fitted state is small (16 type means, a few hundred outlets, four
-    means and deviations), so the transform is a projection.
+    The type means are a table that the transform joins; all other fitted
+    state is small (a few hundred outlets, four means and deviations).
     """
     weight = GroupMeanImputer(inputCol="item_weight", groupCol="item_type", outputCol="weight")
     groups = {k: v for k, v in codes.ITEM_TYPE_GROUP.items() if v != 0}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions import sales_codes as codes
 from tabforge.functions.recode import lookup, normalized_text, replace_exact
-from tabforge.operators.features import PopulationScaler, frequency_indexer
+from tabforge.operators.features import PopulationScaler, TextIndexer, frequency_indexer
 from tabforge.operators.models import assembler
 from tabforge.sources.tables import TUMOR_FEATURES, load_table
 
@@ -88,9 +88,11 @@ SELECT r.respondent_id, r.purchased, d.label_index FROM purchase_responses r JOI
 def index_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     """Gender, education and review coded by their own frequency dictionaries (NULL gets k)."""
     survey = load_table(spark, table_dir, "purchase_responses").select("respondent_id", "gender", "education", "review")
-    cols = ["gender", "education", "review"]
-    model = frequency_indexer(cols, [f"{c}_index" for c in cols], handle_invalid="keep").fit(survey)
-    return model.transform(survey).select("respondent_id", *[f"{c}_index" for c in cols])
+    answers = frequency_indexer(["gender", "education"], ["gender_index", "education_index"], handle_invalid="keep")
+    # Reviews are free text, with as many distinct values as people care to write.
+    reviews = TextIndexer(inputCol="review", outputCol="review_index")
+    indexed = reviews.fit(survey).transform(answers.fit(survey).transform(survey))
+    return indexed.select("respondent_id", "gender_index", "education_index", "review_index")
 
 
 def _index_sql(c: str) -> str:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,14 +149,27 @@ def logistic_predict(spark: SparkSession, table_dir: str) -> DataFrame:
         (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
 
 
+# Least number of rows in a leaf that the diagnosis forest may choose from, and the folds it is chosen on.
+LEAF_ROWS = [1, 5, 25]
+FOLDS = 3
+
+
 def forest_classify(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Random forest (20 trees, depth 5) of biopsy diagnosis; held-out class and probabilities."""
+    """Random forest (20 trees, depth 5) of biopsy diagnosis; held-out class and probabilities.
+
+    How many rows a leaf needs is chosen by cross-validation on the training
+    rows, so that a small table gives coarser trees.
+    """
     biopsies = load_table(spark, table_dir, "tumor_biopsies").drop("unnamed_32")
     biopsies = _with_part(biopsies.where(complete(TUMOR_FEATURES, biopsies)), "id")
     train = biopsies.where(F.col("part") == "train")
     indexer = frequency_indexer(["diagnosis"], ["label"], handle_invalid="keep").fit(train)
     labels = indexer.labelsArray[0]
-    model = forest_classifier_pipeline(TUMOR_FEATURES, "label", pre=[indexer], trees=20, depth=5).fit(train)
+    forest = forest_classifier_pipeline(TUMOR_FEATURES, "label", pre=[indexer], trees=20, depth=5)
+    settings = ParamGridBuilder().addGrid(forest.getStages()[-1].minInstancesPerNode, LEAF_ROWS).build()
+    model = CrossValidator(estimator=forest, estimatorParamMaps=settings, numFolds=FOLDS, foldCol="fold",
+                           evaluator=MulticlassClassificationEvaluator(metricName="logLoss"), parallelism=len(settings)
+                           ).fit(train.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))).bestModel
     scored = model.transform(biopsies.where(F.col("part") == "test"))
     names = [f"_p{i}" for i in range(len(labels))]
     scored = probability_columns(scored, names)

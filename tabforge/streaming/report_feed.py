@@ -31,10 +31,13 @@ from tabforge.plans.ingest import (
     SALES_COLUMNS,
     clean_values,
     completed_versions,
+    month_of_report,
     new_version_path,
+    read_version,
     upsert_reports,
     version_before,
 )
+from tabforge.session import checkpoint_root
 from tabforge.sources.tables import OUTLET_SALES
 
 WEEK_KEYS = ["outlet_identifier", "period_start"]
@@ -81,8 +84,8 @@ class ReportFeedSink:
             # Batches are numbered per stream, so each stream has a quarantine folder of its own.
             stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
             rejected = f"{self.quarantine_root}/{stream}"
-            if batch_id + 1 not in completed_versions(spark, rejected):
-                batch.where(bad).write.mode("errorifexists").parquet(new_version_path(rejected, batch_id + 1))
+            if version not in completed_versions(spark, rejected):
+                batch.where(bad).write.mode("errorifexists").parquet(new_version_path(rejected, version))
             good = clean_values(batch.where(~bad))
             upsert_reports(spark, self.current_root, good)
             if self.totals_root:
@@ -98,13 +101,17 @@ class ReportFeedSink:
         """
         tables, totals = completed_versions(spark, self.current_root), completed_versions(spark, self.totals_root)
         version, known = max(tables), max(totals, default=None)
-        current = spark.read.schema(OUTLET_SALES).parquet(tables[version])
+        current = read_version(spark, self.current_root, tables[version])
         if known is None:
             fresh = weekly_totals(current)
         else:
-            counted = spark.read.schema(OUTLET_SALES).parquet(tables[known])
+            counted = read_version(spark, self.current_root, tables[known])
+            checkpoint_root(spark)
             touched = (current.join(reports, "report_id", "left_semi").select(*WEEK_KEYS)
-                       .unionByName(counted.join(reports, "report_id", "left_semi").select(*WEEK_KEYS)).distinct())
+                       .unionByName(counted.join(reports, "report_id", "left_semi").select(*WEEK_KEYS))
+                       .distinct().checkpoint())
+            months = {r[0] for r in touched.select(month_of_report()).distinct().collect()}
+            current = read_version(spark, self.current_root, tables[version], months)
             fresh = refresh_totals(spark.read.schema(TOTALS_SCHEMA).parquet(totals[known]), current, touched)
         fresh.write.mode("errorifexists").parquet(new_version_path(self.totals_root, version))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabforge.operators.missing import impute_approx_median
 from tabforge.operators.profile import exact_lower_medians, exact_quantiles, ranked_values
 from tabforge.operators.split import exact_split
-from tabforge.plans.ingest import ingest_sales_feed
+from tabforge.plans.ingest import SALES_COLUMNS, completed_versions, ingest_sales_feed, read_current, upsert_reports
 from tabforge.sources.tables import OUTLET_SALES
 from tabforge.streaming.report_feed import TOTALS_SCHEMA, ReportFeedSink, read_latest, start_report_feed, weekly_totals
 
@@ -38,7 +38,7 @@ def test_totals_follow_a_report_that_moves(spark, scratch):
     sink(reports(spark, [(1, 0, 1, "OUT1", 10.0), (2, 0, 1, "OUT1", 7.0), (3, 1, 1, "OUT2", 1.0)]), 0)
     sink(reports(spark, [(1, 5, 2, "OUT9", 11.0), (3, 1, 0, "OUT2", 99.0)]), 1)
     totals = read_latest(spark, f"{scratch}/weekly", TOTALS_SCHEMA)
-    assert same_totals(totals, weekly_totals(read_latest(spark, f"{scratch}/current", OUTLET_SALES)))
+    assert same_totals(totals, weekly_totals(read_current(spark, f"{scratch}/current")))
     assert {(r.outlet_identifier, r.n_reports, r.total_sales) for r in totals.collect()} == {
         ("OUT1", 1, 7.0), ("OUT9", 1, 11.0), ("OUT2", 1, 1.0)}
 
@@ -49,7 +49,7 @@ def test_a_new_checkpoint_loses_no_delivery(spark, scratch):
         reports(spark, [(turn, turn, turn, "OUT1", 1.0), (None, 0, turn, "OUT1", 1.0)]).write.mode("append").parquet(source)
         start_report_feed(spark, source, f"{scratch}/current", f"{scratch}/bad", f"{scratch}/checkpoint{turn}",
                           f"{scratch}/weekly").awaitTermination()
-    current = read_latest(spark, f"{scratch}/current", OUTLET_SALES)
+    current = read_current(spark, f"{scratch}/current")
     assert sorted(r.report_id for r in current.collect()) == [0, 1, 2]
     assert same_totals(read_latest(spark, f"{scratch}/weekly", TOTALS_SCHEMA), weekly_totals(current))
     assert len(os.listdir(f"{scratch}/bad")) == 3
@@ -62,6 +62,37 @@ def test_a_delivery_of_only_bad_rows_gives_an_empty_table(spark, scratch):
         "missing report_id", "missing outlet_identifier"}
 
 
+def month_folders(spark, root):
+    return {r.period_month: r.folder for r in spark.read.parquet(completed_versions(spark, root)[max(
+        completed_versions(spark, root))]).collect()}
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    root = f"{scratch}/current"
+    upsert_reports(spark, root, reports(spark, [(i, 5 * i, 1, "OUT1", 1.0) for i in range(6)]))
+    before = month_folders(spark, root)
+    # Report 1 moves from February to May; an older delivery of report 3 changes nothing.
+    upsert_reports(spark, root, reports(spark, [(1, 20, 2, "OUT1", 5.0), (3, 15, 0, "OUT1", 9.0)]))
+    after = month_folders(spark, root)
+    assert {m for m in before if before[m] == after.get(m)} == {"2024-01", "2024-03", "2024-06"}
+    assert "2024-02" not in after
+    assert {r.report_id: r.item_outlet_sales for r in read_current(spark, root).collect()} == {
+        0: 1.0, 1: 5.0, 2: 1.0, 3: 1.0, 4: 1.0, 5: 1.0}
+
+
+def test_batches_merge_to_one_table_in_any_order_and_twice(spark, scratch):
+    batches = [reports(spark, [(1, 0, 1, "OUT1", 1.0), (None, 0, 1, "OUT1", 1.0), (2, 9, 4, "OUT1", 2.0)]),
+               reports(spark, [(1, 5, 3, "OUT2", 3.0), (2, 0, 2, "OUT1", None)]),
+               reports(spark, [(1, 9, 2, "OUT1", 4.0)])]
+    tables = []
+    for name, order in {"a": [0, 1, 2], "b": [2, 1, 0, 1], "c": [1, 1, 0, 2]}.items():
+        for i in order:
+            upsert_reports(spark, f"{scratch}/{name}", batches[i])
+        tables.append(sorted(map(tuple, read_current(spark, f"{scratch}/{name}").select(SALES_COLUMNS).collect())))
+    assert [r[0] for r in tables[0]] == [1, 2]
+    assert tables[0] == tables[1] == tables[2]
+
+
 def test_exact_split_keeps_rows_without_a_key(spark):
     df = spark.range(50).withColumn("k", F.when(F.col("id") % 10 > 0, F.col("id")))
     counts = {r.part: r["count"] for r in exact_split(df, "k", 1, 0.1).groupBy("part").count().collect()}
