@@ -64,8 +64,11 @@ def _letter_codes() -> np.ndarray:
 CODES = _letter_codes()
 
 
-def fragments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of UTF-8 bytes with a 0 before and after every fragment, and each code's place in the bytes."""
+def fragments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter codes of UTF-8 bytes with a 0 before and after every fragment, and each code's place in the bytes.
+
+    ``starts`` has the place of the white space before each text; no fragment reaches from one text into the next.
+    """
     codes = CODES[data]
     at = np.flatnonzero(codes != DROPPED)
     codes = codes[at]
@@ -73,12 +76,14 @@ def fragments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keep = np.ones(len(codes), bool)
     keep[1:] = ~(gap[1:] & gap[:-1])
     codes, at = codes[keep], at[keep]
-    # Join letters that stand alone next to each other.
+    # Join letters that stand alone next to each other in the same text.
     gap = codes == 0
     alone = np.zeros(len(codes), bool)
     alone[1:-1] = gap[:-2] & gap[2:] & ~gap[1:-1]
+    between = np.flatnonzero(gap[1:-1] & alone[:-2] & alone[2:]) + 1
+    same = np.searchsorted(starts, at[between - 1], "right") == np.searchsorted(starts, at[between + 1], "right")
     keep = np.ones(len(codes), bool)
-    keep[1:-1] = ~(gap[1:-1] & alone[:-2] & alone[2:])
+    keep[between[same]] = False
     return codes[keep], at[keep]
 
 
@@ -159,15 +164,16 @@ class ToxicityModel:
     def _worst(self, texts: list[bytes]) -> np.ndarray:
         data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        codes, at = fragments(data)
+        codes, at = fragments(data, starts)
         opens, sums = triple_sums(codes, self.weights)
         lengths = np.diff(opens, append=len(codes)) - 1
         score = sums / np.sqrt(lengths + 2) + self.offset
-        text = np.searchsorted(starts, at[opens], "right") - 1
-        worst = np.full(len(texts) + 1, -4.0)
         real = lengths > 0
-        np.maximum.at(worst, text[real], score[real])
-        return worst[:-1]
+        # The gap before a fragment may begin in an earlier text; its first letter can't.
+        text = np.searchsorted(starts, at[opens[real] + 1], "right") - 1
+        worst = np.full(len(texts), -4.0)
+        np.maximum.at(worst, text, score[real])
+        return worst
 
     def probability(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-self.slope * (np.clip(self.worst(texts), -4, 4) - self.centre)))
@@ -187,7 +193,7 @@ def _byte_slices(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _words(text: bytes) -> set[bytes]:
-    codes, _ = fragments(np.frombuffer(b" " + text + b" ", np.uint8))
+    codes, _ = fragments(np.frombuffer(b" " + text + b" ", np.uint8), np.zeros(1, int))
     return set(codes.tobytes().split(b"\0")) - {b""}
 
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -199,3 +200,14 @@ def test_toxicity_tolerates_gaps_and_insertions(spark):
     assert {r.doc_id for r in df.collect() if r.p >= 0.5} == {4, 5, 6, 7, 8}
     held = docs.where("doc_id >= 400").select("doc_id", toxicity.toxicity(F.col("text"), model).alias("p")).collect()
     assert np.mean([(r.p >= 0.5) == toxic[r.doc_id] for r in held]) > 0.97
+
+
+def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
+    rng = np.random.default_rng(5)
+    model = toxicity.ToxicityModel(rng.normal(size=toxicity.LETTERS ** 3).astype(np.float32), 0.1, 1.0, 0.0)
+    score = lambda *texts: model.worst(pa.array(texts, pa.large_string())).tolist()
+    texts = ["dimwit you are", "d i m", "w i t", "x", "ok |", "mot !", None, "", "  \n", "été a", "|", "b c late "]
+    alone = {t: score(t)[0] for t in texts}
+    for before in texts:
+        for text in texts:
+            assert score(before, text, before) == [alone[before], alone[text], alone[before]], (before, text)
