@@ -4,11 +4,12 @@ Every rule measures one fault of a text and has a ladder of cutoffs from
 lenient to strict; level by level, a document is rejected when any of its
 measures exceeds the level's cutoff.  On labelled documents, an exact
 binomial test tells for each stratum and level whether the share of good
-documents that it would reject is below the allowed risk.  The strictest
-level that passes is used.  The tests of all strata and levels together err
-with at most the stated probability (Bonferroni's correction).  A stratum
-without enough labelled documents to prove any level rejects nothing beyond
-the basic rules.
+documents that it would reject is below the allowed risk.  A stratum's levels
+are tested from lenient to strict up to the first failure, and the last one
+that passed is used.  In this fixed order the levels share one error
+probability, so the stated one is divided among the strata only
+(Bonferroni's correction).  A stratum without enough labelled documents to
+prove any level rejects nothing beyond the basic rules.
 
 Everything runs as DataFrame expressions.
 """
@@ -129,10 +130,11 @@ def certified_levels(measured: DataFrame, labels: DataFrame, id_column: str = "d
     stored = scratch_path(spark, "quality-counts")
     counts.write.parquet(stored)
     counts = spark.read.schema(counts.schema).parquet(stored)
-    tests = max(counts.count(), 1) * LEVELS
+    strata = max(counts.count(), 1)
+    passes = binomial_tail(F.col("rejected"), F.col("n"), risk) <= error / strata
     levels = (counts.select("stratum", "n", F.posexplode("rejected").alias("level", "rejected"))
-              .where(binomial_tail(F.col("rejected"), F.col("n"), risk) <= error / tests)
-              .groupBy("stratum").agg(F.max("level").alias("strictest")))
+              .groupBy("stratum").agg((F.coalesce(F.min(F.when(~passes, F.col("level"))), F.lit(LEVELS)) - 1).alias("strictest"))
+              .where("strictest >= 0"))
     stored = scratch_path(spark, "quality-levels")
     levels.write.parquet(stored)
     return spark.read.schema(levels.schema).parquet(stored)

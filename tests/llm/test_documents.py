@@ -56,6 +56,17 @@ def test_quality_rules_reject_junk_only_where_it_is_proven(spark):
     assert quality.drop_low_quality(docs, labels.where("false")).count() == 3050
 
 
+def test_levels_are_proven_in_order_within_a_stratum(spark):
+    # Per stratum: good documents, and the most lenient levels that reject some of them.
+    strata = {"clear": (500, []), "one": (500, [3]), "few": (300, []), "many": (5000, [5] * 20 + [6] * 60)}
+    rows = [(s, levels[i] if i < len(levels) else None, False, (f"{s}{i}",))
+            for s, (n, levels) in strata.items() for i in range(n)]
+    measured = spark.createDataFrame(rows, "stratum string, level int, base_failed boolean, row struct<doc_id: string>")
+    labels = measured.select("row.doc_id", F.lit(1).alias("quality"))
+    got = {r.stratum: r.strictest for r in quality.certified_levels(measured, labels).collect()}
+    assert got == {"clear": quality.LEVELS - 1, "one": 2, "many": 5}
+
+
 def exact_shingles(text: str | None) -> set[tuple]:
     words = WORD.findall(text or "")
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
