@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -100,6 +101,20 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowded: i
             .select(F.col("fingerprint").alias("u"), F.col("other").alias("v")).distinct())
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
+             distance: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of every row, stored; and ``fingerprint, first_doc, component`` of distinct fingerprints."""
+    spark = docs.sparkSession
+    schema = "doc_id long, fingerprint long"
+    written = scratch_path(spark, "simhash")
+    (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+     .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema).write.parquet(written))
+    prints = spark.read.schema(schema).parquet(written)
+    groups = connected_components(near_links(prints, distance)).select(F.col("node").alias("fingerprint"), "component")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    return prints, first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id``: each document's SimHash and its group of near-duplicates.
@@ -114,15 +129,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joins run on distinct fingerprints, so any number of exact copies adds
     nothing to them.
     """
-    spark = docs.sparkSession
-    schema = "doc_id long, fingerprint long"
-    written = scratch_path(spark, "simhash")
-    (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-     .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema).write.parquet(written))
-    prints = spark.read.schema(schema).parquet(written)
-    groups = connected_components(near_links(prints, distance)).select(F.col("node").alias("fingerprint"), "component")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    named = first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    prints, named = _grouped(docs, id_column, text_column, shingle_words, distance)
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     ids = named.join(smallest, "component").select("fingerprint", "component_id")
     return (prints.join(ids, "fingerprint")
@@ -131,10 +138,37 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` that open their group: one document of each group of near-duplicates.
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
 
-    Rows whose id is NULL are kept, since no group can be told by them.
+    In a group without ids, and among rows with the same id, the smallest
+    fingerprint decides; of rows that are equal in both, any one is kept.
+    Only rows whose id is repeated need their fingerprint a second time.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, distance)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(later, id_column, "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    prints, named = _grouped(docs, id_column, text_column, shingle_words, distance)
+    first = (named.groupBy("component")
+             .agg(F.min(F.struct(F.col("first_doc").isNull().alias("nameless"), "first_doc", "fingerprint")).alias("first"))
+             .select("first.first_doc", F.col("first.fingerprint").alias("first_print")))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("fingerprint") == F.col("first_print"))
+    # Ids whose rows are not simply kept: none opens a group, or there are several to choose from.
+    unsettled = (prints.join(first, is_first, "left").groupBy("doc_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("first_print").alias("n_first"))
+                 .where("n > 1 or n_first = 0").select("doc_id", (F.col("n_first") > 0).alias("repeated")))
+    stored = scratch_path(spark, "simhash-unsettled")
+    unsettled.write.parquet(stored)
+    unsettled = spark.read.schema(unsettled.schema).parquet(stored)
+    same_id = lambda ids: docs[id_column].cast("long").eqNullSafe(ids["doc_id"])
+    kept = docs.join(unsettled, same_id(unsettled), "left_anti")
+    repeated = unsettled.where("repeated")
+    if repeated.isEmpty():
+        return kept
+
+    @F.pandas_udf("long")
+    def fingerprint_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    rows = (docs.join(repeated, same_id(repeated), "left_semi")
+            .select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                    F.col(id_column).cast("long").alias("doc_id"), fingerprint_of(F.col(text_column)).alias("fingerprint")))
+    chosen = rows.join(first, is_first, "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return kept.union(chosen.select("row.*"))

@@ -124,10 +124,18 @@ def test_near_duplicates_match_all_pairs(odd_docs, odd_rows, no_docs):
     assert len(got) == len(odd_rows)
     assert all((r.fingerprint, r.component_id) == (f"{prints[r.doc_id]:016x}", group[r.doc_id]) for r in got)
     kept = simhash.drop_near_duplicates(odd_docs)
-    assert {r.doc_id for r in kept.collect()} == set(group.values()) and kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == odd_docs.columns
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(5, a), (5, a), (5, b), (None, b), (None, c), (None, c), (None, a), (7, d), (8, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.text, r.doc_id) for r in simhash.drop_near_duplicates(docs).collect()), key=repr)
+    assert kept == [(a, 5), (b, 5), (c, None), (d, 7)]
+
+
 def test_crowded_signatures_lose_no_link(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(32) << 32 for _ in range(5)}
