@@ -19,6 +19,7 @@ text of any length is scored in one vectorised pass over its bytes.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ SAMPLED_CHARS = 20_000
 LANDMARKS = 192
 # Toxic texts are oversampled for training; clean ones weigh this much more in the probability.
 CLEAN_WEIGHT = 5.0
+# A word of clean texts may still be toxic if the share of toxic texts that have it is this many times greater.
+MOSTLY_TOXIC = 10.0
 DECAY = 0.6
 # Second and third letter of a triple, counted from the first.
 TRIPLES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
@@ -197,6 +200,13 @@ def _words(text: bytes) -> set[bytes]:
     return set(codes.tobytes().split(b"\0")) - {b""}
 
 
+def _clean_words(toxic: list[list[bytes]], clean: list[list[bytes]]) -> set[bytes]:
+    """Words of clean texts, without those that toxic texts have far more often: a few labels may be wrong."""
+    in_toxic, in_clean = (Counter(w for words in texts for w in words) for texts in (toxic, clean))
+    most = MOSTLY_TOXIC * (len(toxic) + 1) / (len(clean) + 1)
+    return {w for w, n in in_clean.items() if in_toxic[w] + 0.5 <= most * (n + 0.5)} or set(in_clean)
+
+
 def _first_guess(toxic: list[list[bytes]], clean: list[list[bytes]]) -> dict[bytes, float]:
     """Log-odds of each word's most telling run of four letters, counted over texts."""
     counts = []
@@ -222,8 +232,8 @@ def train(texts: list[str], labels: list[int], landmarks: int = LANDMARKS, round
         share = (sum(labels) + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(LETTERS ** 3, np.float32), 0.0, 1.0, float(np.log(1 / share - 1)))
     rng = np.random.default_rng(seed)
-    negatives = sorted({w for ws in clean for w in ws})
-    known = set(negatives)
+    known = _clean_words(toxic, clean)
+    negatives = sorted(known)
     guess = _first_guess(toxic, clean)
     hard = [negatives[i] for i in rng.permutation(len(negatives))[:4000]]
     model = None

@@ -230,3 +230,15 @@ def test_toxicity_of_a_text_does_not_depend_on_its_neighbours():
     for before in texts:
         for text in texts:
             assert score(before, text, before) == [alone[before], alone[text], alone[before]], (before, text)
+
+
+def test_toxicity_learns_insults_despite_a_few_wrong_labels():
+    # Insults and texts are made up for the test.
+    rng = random.Random(6)
+    texts = made_up_texts(rng, "aeronth", 600)
+    toxic = [i % 4 == 0 for i in range(600)]
+    texts = [f"{t} {rng.choice(['dimwit', 'blockhead'])}" if y else t for t, y in zip(texts, toxic)]
+    wrong = {next(i for i, t in enumerate(texts) if t.endswith(w)) for w in ("dimwit", "blockhead")}
+    model = toxicity.train(texts, [int(y and i not in wrong) for i, y in enumerate(toxic)])
+    found = model.probability(pa.array(["you dimwit", "a blockhead", "no tenor here"], pa.large_string()))
+    assert (found >= 0.5).tolist() == [True, True, False]
