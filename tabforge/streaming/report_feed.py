@@ -54,6 +54,13 @@ def weekly_totals(reports: DataFrame) -> DataFrame:
     )
 
 
+def _in_weeks(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on outlet and week, in which a missing outlet or week equals another missing one."""
+    keys = keys.select(*[F.col(c).alias(f"touched_{c}") for c in WEEK_KEYS])
+    outlet, week = (F.col(c).eqNullSafe(F.col(f"touched_{c}")) for c in WEEK_KEYS)
+    return df.join(keys, outlet & week, how)
+
+
 def refresh_totals(previous: DataFrame, current: DataFrame, touched: DataFrame) -> DataFrame:
     """Totals after a batch: untouched groups as before, touched groups recomputed.
 
@@ -63,8 +70,8 @@ def refresh_totals(previous: DataFrame, current: DataFrame, touched: DataFrame)
     """
     n = touched.limit(MAX_BROADCAST_ROWS + 1).count()
     keys = F.broadcast(touched) if n <= MAX_BROADCAST_ROWS else touched
-    fresh = weekly_totals(current.join(keys, WEEK_KEYS, "left_semi"))
-    return previous.join(keys, WEEK_KEYS, "left_anti").unionByName(fresh)
+    fresh = weekly_totals(_in_weeks(current, keys, "left_semi"))
+    return _in_weeks(previous, keys, "left_anti").unionByName(fresh)
 
 
 class ReportFeedSink:

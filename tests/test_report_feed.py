@@ -20,7 +20,7 @@ def reports(spark, rows):
     """Reports from (report_id, week, hour of arrival, outlet, sales); other columns hold fixed values."""
     monday = dt.datetime(2024, 1, 1)
     fixed = {"item_identifier": "FDA15", "item_mrp": 10.0, "item_visibility": 0.1}
-    full = [tuple({**fixed, "report_id": i, "period_start": monday + dt.timedelta(weeks=week),
+    full = [tuple({**fixed, "report_id": i, "period_start": None if week is None else monday + dt.timedelta(weeks=week),
                    "loaded_at": monday + dt.timedelta(hours=hour), "outlet_identifier": outlet,
                    "item_outlet_sales": sales}.get(f.name) for f in OUTLET_SALES.fields)
             for i, week, hour, outlet, sales in rows]
@@ -29,7 +29,7 @@ def reports(spark, rows):
 
 def same_totals(a, b):
     rows = lambda df: sorted(map(tuple, df.select("outlet_identifier", "period_start", "n_reports", "total_sales",
-                                                  "n_unreported").collect()))
+                                                  "n_unreported").collect()), key=repr)
     return rows(a) == rows(b)
 
 
@@ -43,6 +43,16 @@ def test_totals_follow_a_report_that_moves(spark, scratch):
         ("OUT1", 1, 7.0), ("OUT9", 1, 11.0), ("OUT2", 1, 1.0)}
 
 
+def test_totals_count_later_reports_without_outlet_or_week(spark, scratch):
+    sink = ReportFeedSink(f"{scratch}/current", f"{scratch}/bad", f"{scratch}/weekly")
+    sink(reports(spark, [(1, 0, 1, "OUT1", 10.0), (2, 0, 1, None, 7.0)]), 0)
+    sink(reports(spark, [(2, 0, 2, None, 8.0), (3, 0, 2, None, 1.0), (4, None, 2, "OUT1", 2.0)]), 1)
+    totals = read_latest(spark, f"{scratch}/weekly", TOTALS_SCHEMA)
+    assert same_totals(totals, weekly_totals(read_current(spark, f"{scratch}/current")))
+    assert {(r.outlet_identifier, r.n_reports, r.total_sales) for r in totals.collect()} == {
+        ("OUT1", 1, 10.0), (None, 2, 9.0), ("OUT1", 1, 2.0)}
+
+
 def test_a_new_checkpoint_loses_no_delivery(spark, scratch):
     source = f"{scratch}/deliveries"
     for turn in range(3):
