@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm import language, packing, pieces, quality, simhash, token_files, toxicity
+from tabforge.llm import (
+    filter_audit,
+    language,
+    packing,
+    pieces,
+    quality,
+    setsketch,
+    simhash,
+    source_audit,
+    token_files,
+    toxicity,
+)
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -56,3 +67,18 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document written to compressed token shards and read back from them."""
     return token_files.read_token_shards(token_files.write_token_shards(_table(spark, table_dir, "documents")), digest=True)
+
+
+def source_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words set a source apart."""
+    return source_audit.audit_sources(_table(spark, table_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that have at least 85 % of their word shingles in common."""
+    return setsketch.similar_documents(_table(spark, table_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each of five filters removes at every place in every order, per language."""
+    return filter_audit.audit_filters(_table(spark, table_dir, "documents"), _table(spark, table_dir, "labels"))

@@ -10,8 +10,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# A worker forgets its words beyond this many, so its memory stays bounded.
-MAX_KNOWN_WORDS = 1_000_000
+# A worker forgets its words beyond this many: about 60 MB.
+MAX_KNOWN_WORDS = 100_000
 # Texts are handled in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 # New words are encoded in texts of this many.
@@ -94,13 +94,15 @@ class ByteBpeEncoder:
         if not self.new:
             return
         # Ordinary: one space, then something that neither starts nor ends with white space.
-        alone = np.array([len(w) < 2 or w.strip() != w[1:] for w in self.new])
+        alone = np.array([len(w) < 2 or w[0] != " " or w.strip() != w[1:] for w in self.new])
         lengths = np.zeros(len(self.new), np.int64)
         joined = np.flatnonzero(~alone)
         texts = ["".join([self.new[i] for i in joined[a:a + JOINED_WORDS]])
                  for a in range(0, len(joined), JOINED_WORDS)]
         flat = self._ids(texts)
         opens = np.flatnonzero(self.opens_word[flat])
+        if len(opens) != len(joined):
+            raise ValueError("this tokenizer has words that do not open with their space")
         lengths[joined] = np.diff(opens, append=len(flat))
         starts = np.zeros(len(self.new), np.int64)
         starts[joined] = opens
@@ -134,7 +136,11 @@ class ByteBpeEncoder:
                 words.append(self.first[pieces[0]])
                 words.extend(map(self.spaced.__getitem__, pieces[1:]))
                 per_text.append(len(pieces))
-        self._learn()
+        try:
+            self._learn()
+        except BaseException:
+            self._forget()
+            raise
         number = np.array(words, np.int64)
         lengths = self.lengths[number]
         ids = ragged(self.ids, self.starts[number], lengths)

@@ -36,6 +36,15 @@ def test_word_encoder_equals_the_tokenizer(texts):
     assert ids.tolist() == [i for w in want for i in w] and sizes.tolist() == [len(w) for w in want]
 
 
+@pytest.mark.parametrize("opening", ["\n", "\t", "\u00a0", "\n\n", "\r\n ", " \n"])
+def test_texts_that_open_with_white_space(opening):
+    path = tokenizer_path("byte_bpe_50k.json")
+    text = opening + "Hello world"
+    for texts in ([text], ["plain words", text, "Hello world", text + opening]):
+        ids, _ = encoder(path).encode(texts, 7)
+        assert ids.tolist() == [i for t in texts for i in plain_ids(t, 7)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(TEXTS, max_size=5))
 def test_suffix_array_encoding_equals_sentencepiece(texts):
