@@ -11,7 +11,7 @@ Only a cluster's texts are fetched.  Inside it the likelihood of both
 sketches rules out most pairs, and the others are confirmed on their full
 shingle sets.  A document is never compared with one that it is already
 connected to, so a large group of copies costs about one comparison a
-document, and only links that connect something are returned.
+document, and every document is linked to the smallest of its group only.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def _prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed_links(table: pa.Table, min_percent: int) -> pa.Table:
-    """Links that connect the documents of a cluster or of a part of it.
+    """Links from the documents of a cluster, or of a part of it, to the smallest one that each is connected to.
 
     ``table`` has ``node, label, asks, text``: nodes with the same label are
     connected already, and only nodes that ask are compared with the rest.
@@ -142,7 +142,6 @@ def confirmed_links(table: pa.Table, min_percent: int) -> pa.Table:
     known, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     mine = np.zeros(len(known), bool)
-    found = []
     least = min_percent / 100 - MARGIN
     for i in np.flatnonzero(table["asks"].to_numpy(zero_copy_only=False)).tolist():
         near = 100 * np.minimum(sizes, sizes[i]) >= min_percent * np.maximum(sizes, sizes[i])
@@ -157,11 +156,13 @@ def confirmed_links(table: pa.Table, min_percent: int) -> pa.Table:
             if label[j] != label[i]:
                 common = int(np.count_nonzero(mine[flat[starts[j]:starts[j] + sizes[j]]]))
                 if 100 * common >= min_percent * (sizes[i] + sizes[j] - common):
-                    found.append((node[i], node[j]))
                     label[label == label[j]] = label[i]
         mine[own] = False
-    u, v = zip(*found) if found else ((), ())
-    return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+    _, group = np.unique(label, return_inverse=True)
+    smallest = np.full(group.max() + 1, node.max())
+    np.minimum.at(smallest, group, node)
+    linked = smallest[group] != node
+    return pa.table({"u": node[linked], "v": smallest[group][linked]})
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
