@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tabforge.session import scratch_path
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there, which cuts lineage."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -44,12 +45,12 @@ def connected_components(links: DataFrame, left: str = "u", right: str = "v") ->
     links = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull()))
     loops = links.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
-    links = _stored(links.where("u > v").distinct(), "links")
+    links = stored(links.where("u > v").distinct(), "links")
     while not _is_flat(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = _stored(_to_smallest(larger).where("u > v").distinct(), "links")
+        links = stored(_to_smallest(larger).where("u > v").distinct(), "links")
     members = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return members.unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))

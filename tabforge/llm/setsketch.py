@@ -24,8 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.components import connected_components
-from tabforge.session import scratch_path
+from tabforge.llm.components import connected_components, stored
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 85
@@ -165,12 +164,6 @@ def confirmed_links(table: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"u": node[linked], "v": smallest[group][linked]})
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _clusters(prints: DataFrame) -> DataFrame:
     """``node, component`` of the documents that share a band, directly or through others."""
     bands = prints.select(F.col("doc_id").alias("node"), F.posexplode("sketch").alias("band", "value"))
@@ -195,7 +188,7 @@ def near_links(texts: DataFrame, clusters: DataFrame, min_percent: int = MIN_PER
     only documents outside the cluster's largest group still ask, in parts
     of their own, all other parts.
     """
-    members = _stored(texts.join(clusters, "node").withColumn("size", F.length("text") + 100), "cluster-texts")
+    members = stored(texts.join(clusters, "node").withColumn("size", F.length("text") + 100), "cluster-texts")
     parts = (F.floor(F.sum("size") / room) + 1).alias("parts")
     divided = members.groupBy("component").agg(parts, F.count(F.lit(1)).alias("n"))
     place = lambda n: F.pmod(F.xxhash64("node"), n)
@@ -204,14 +197,14 @@ def near_links(texts: DataFrame, clusters: DataFrame, min_percent: int = MIN_PER
     first = (rows.withColumn("part", F.explode(F.when(guide, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
                                                .otherwise(F.array(place(F.col("parts"))))))
              .withColumns({"label": F.col("node"), "asks": F.lit(True)}))
-    links = _stored(_compare(first, ["component", "part"], min_percent), "near-links")
+    links = stored(_compare(first, ["component", "part"], min_percent), "near-links")
     large = divided.where("parts > 1").select("component", "parts")
     if large.isEmpty():
         return links
     labels = connected_components(links).select("node", F.col("component").alias("label"))
     rows = (members.join(large, "component").join(labels, "node", "left")
             .withColumn("label", F.coalesce("label", "node")))
-    rows = _stored(rows, "divided-clusters")
+    rows = stored(rows, "divided-clusters")
     main = (rows.groupBy("component", "label").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("component").agg(F.max_by("label", "n").alias("main")))
     rows = rows.join(main, "component")
@@ -223,7 +216,7 @@ def near_links(texts: DataFrame, clusters: DataFrame, min_percent: int = MIN_PER
              .withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1))).withColumn("asks", F.lit(False)))
     columns = ["component", "part", "round", "node", "label", "asks", "text"]
     rest = _compare(asking.select(columns).unionByName(asked.select(columns)), ["component", "part", "round"], min_percent)
-    return links.unionByName(_stored(rest, "near-links"))
+    return links.unionByName(stored(rest, "near-links"))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -241,7 +234,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     NULL; it is never ``kept``.  Other columns are not read.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    prints = _stored(rows.mapInArrow(_prints, PRINTS_SCHEMA), "setsketches")
+    prints = stored(rows.mapInArrow(_prints, PRINTS_SCHEMA), "setsketches")
     # Of documents with equal sets only the first is compared, so exact copies add nothing.
     first = prints.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"))
     only_first = prints.join(first.select("content", F.col("node").alias("doc_id")), ["content", "doc_id"], "left_semi")

@@ -20,8 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.components import connected_components
-from tabforge.session import scratch_path
+from tabforge.llm.components import connected_components, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -88,7 +87,8 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowded: i
                           F.col("fingerprint").bitwiseAND(F.col("mask")).alias("signature")))
     key = ["variant", "signature"]
     shared = signatures.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    kept = signatures.join(shared, key)
+    # Few signatures are shared. They are stored, so that the joins below do not derive all signatures again.
+    kept = stored(signatures.join(shared, key), "shared-signatures")
     plain = kept.where(F.col("n") <= crowded).select("fingerprint", *key, F.lit(-1).alias("part"), F.lit(0).cast("long").alias("value"))
     split = (kept.where(F.col("n") > crowded)
              .select("fingerprint", *key, F.posexplode(F.element_at(F.array(*rest), F.col("variant") + 1)).alias("part", "mask"))
@@ -104,12 +104,9 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowded: i
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
              distance: int) -> tuple[DataFrame, DataFrame]:
     """``doc_id, fingerprint`` of every row, stored; and ``fingerprint, first_doc, component`` of distinct fingerprints."""
-    spark = docs.sparkSession
-    schema = "doc_id long, fingerprint long"
-    written = scratch_path(spark, "simhash")
-    (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-     .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema).write.parquet(written))
-    prints = spark.read.schema(schema).parquet(written)
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    prints = stored(rows.mapInArrow(partial(_fingerprints, shingle_words=shingle_words),
+                                    "doc_id long, fingerprint long"), "simhash")
     groups = connected_components(near_links(prints, distance)).select(F.col("node").alias("fingerprint"), "component")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
     return prints, first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
@@ -144,7 +141,6 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     fingerprint decides; of rows that are equal in both, any one is kept.
     Only rows whose id is repeated need their fingerprint a second time.
     """
-    spark = docs.sparkSession
     prints, named = _grouped(docs, id_column, text_column, shingle_words, distance)
     first = (named.groupBy("component")
              .agg(F.min(F.struct(F.col("first_doc").isNull().alias("nameless"), "first_doc", "fingerprint")).alias("first"))
@@ -154,9 +150,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     unsettled = (prints.join(first, is_first, "left").groupBy("doc_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.count("first_print").alias("n_first"))
                  .where("n > 1 or n_first = 0").select("doc_id", (F.col("n_first") > 0).alias("repeated")))
-    stored = scratch_path(spark, "simhash-unsettled")
-    unsettled.write.parquet(stored)
-    unsettled = spark.read.schema(unsettled.schema).parquet(stored)
+    unsettled = stored(unsettled, "simhash-unsettled")
     same_id = lambda ids: docs[id_column].cast("long").eqNullSafe(ids["doc_id"])
     kept = docs.join(unsettled, same_id(unsettled), "left_anti")
     repeated = unsettled.where("repeated")

@@ -13,7 +13,7 @@ import pyarrow as pa
 # A worker forgets its words beyond this many: about 60 MB.
 MAX_KNOWN_WORDS = 100_000
 # Texts are handled in slices of about this many characters.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 # New words are encoded in texts of this many.
 JOINED_WORDS = 500
 # White space, a space, then more white space or the end: there a space does

@@ -42,7 +42,7 @@ DECAY = 0.6
 TRIPLES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 LETTERS = 27
 DROPPED = 255
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def _letter_codes() -> np.ndarray:
