@@ -22,25 +22,30 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tabforge.functions.recode import nan_to_null
 from tabforge.operators.relational import latest_per_key
-from tabforge.session import checkpoint_root, scratch_path
+from tabforge.session import scratch_path
 from tabforge.sources.tables import OUTLET_SALES, load_table
 
 SALES_COLUMNS = [f.name for f in OUTLET_SALES.fields]
 MONTH = "period_month"
-# A version of the current table: the folder, relative to the table's, of every month.
-VERSION_SCHEMA = StructType([StructField(MONTH, StringType()), StructField("folder", StringType())])
+# A version of the current table: the folder, relative to the table's, of every month, and the latest arrival merged.
+VERSION_SCHEMA = StructType([StructField(MONTH, StringType()), StructField("folder", StringType()),
+                             StructField("merged_until", TimestampNTZType())])
 
 # Ordering that decides between two deliveries of one report: the later
 # arrival wins; the remaining columns break exact ties deterministically.
 TIE_BREAK_COLUMNS = [c for c in SALES_COLUMNS if c not in ("report_id", "loaded_at")]
 
+# When the table that the incremental merge starts from was last merged.
+LAST_MERGE = "2025-07-01 00:00:00"
+
 
 def rejection_reason() -> Column:
     """Why a delivered report row is unusable, or NULL when it is good."""
@@ -171,39 +176,104 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, root, latest) if latest else _read_folders(spark, root, [])
 
 
-def upsert_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the current table under ``root`` as its next version; returns the version's path.
+def _store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder; Spark knows the size of what it reads back from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Only the months that the batch's reports are in, or were in before, are
-    read in full and rewritten; of the others only the keys are read.
-    Merging is idempotent, so a batch that is merged again after a failure
-    gives the same table in a further version; no batch is ever skipped.
-    One writer at a time may merge into a table.
+
+def _rows_that_win(spark: SparkSession, root: str, folders: dict[str, str], rows: DataFrame) -> DataFrame:
+    """The batch's rows that change the table, with ``change`` (inserted or updated) and the month held before.
+
+    Of the table only keys and arrival times are read, and a small batch is
+    broadcast to them.  Whole rows are read only where a delivery has the
+    arrival time of the row it meets: a copy of it changes nothing.
     """
+    if not folders:
+        return rows.withColumns({"held_month": F.lit(None).cast("string"), "change": F.lit("inserted")})
+    held = _read_folders(spark, root, folders.values()).select(
+        "report_id", F.col("loaded_at").alias("held_at"), month_of_report().alias("held_month"))
+    met = held.join(rows.select("report_id"), "report_id")
+    later = F.col("loaded_at").isNotNull() & (F.col("held_at").isNull() | (F.col("loaded_at") > F.col("held_at")))
+    change = (F.when(F.col("held_month").isNull(), "inserted").when(later, "updated")
+              .when(F.col("loaded_at").eqNullSafe(F.col("held_at")), "tied"))
+    found = _store(rows.join(met, "report_id", "left").withColumn("change", change).where("change is not null")
+                   .drop("held_at"), "merge-rows")
+    ties = found.where("change = 'tied'")
+    months = {r.held_month for r in ties.select("held_month").distinct().collect()}
+    if not months:
+        return found
+    before = (_read_folders(spark, root, [folders[m] for m in months]).select(*SALES_COLUMNS)
+              .join(ties.select("report_id"), "report_id", "left_semi").select(*SALES_COLUMNS))
+    won = latest_deliveries(before.unionByName(ties.select(*SALES_COLUMNS))).subtract(before)
+    won = won.join(ties.select("report_id", "held_month"), "report_id").withColumn("change", F.lit("updated"))
+    return _store(found.where("change != 'tied'").unionByName(won), "merge-rows")
+
+
+def _merge(spark: SparkSession, root: str, batch: DataFrame) -> tuple[str, DataFrame]:
+    """Merge a batch as the next version; returns the version's path and the rows that changed the table."""
     done = completed_versions(spark, root)
     latest = max(done, default=0)
     folders = _month_folders(spark, done[latest]) if done else {}
-    checkpoint_root(spark)
-    rows = latest_deliveries(batch.select(*SALES_COLUMNS)).checkpoint()
-    if folders:
-        held = _read_folders(spark, root, folders.values()).select("report_id", month_of_report().alias(MONTH))
-        moved = held.join(rows.select("report_id"), "report_id", "left_semi").select(MONTH)
-        touched = {r[0] for r in moved.union(rows.select(month_of_report())).distinct().collect()}
+    rows = _store(latest_deliveries(batch.select(*SALES_COLUMNS)), "merge-batch")
+    news = _rows_that_win(spark, root, folders, rows)
+    months = news.select(month_of_report().alias(MONTH), "held_month").distinct().collect()
+    touched = {m for pair in months for m in pair if m is not None}
+    if touched:
+        data = f"months-{uuid.uuid4().hex}"
         before = _read_folders(spark, root, [f for m, f in folders.items() if m in touched])
-        rows = latest_deliveries(before.unionByName(rows))
+        merged = before.join(news.select("report_id"), "report_id", "left_anti").unionByName(news.select(*SALES_COLUMNS))
+        # Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
+        (merged.withColumn(MONTH, month_of_report()).hint("rebalance", F.col(MONTH))
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}"))
         folders = {m: f for m, f in folders.items() if m not in touched}
-    data = f"months-{uuid.uuid4().hex}"
-    # Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
-    (rows.withColumn(MONTH, month_of_report()).hint("rebalance", F.col(MONTH))
-     .write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}"))
-    fs, path = _hadoop_path(spark, f"{root}/{data}")
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(f"{MONTH}="):
-            folders[name.removeprefix(f"{MONTH}=")] = f"{data}/{name}"
+        fs, path = _hadoop_path(spark, f"{root}/{data}")
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(f"{MONTH}="):
+                folders[name.removeprefix(f"{MONTH}=")] = f"{data}/{name}"
+    times = [merged_until(spark, done[latest]) if done else None, rows.agg(F.max("loaded_at")).first()[0]]
+    until = max((t for t in times if t is not None), default=None)
     out = new_version_path(root, latest + 1)
-    spark.createDataFrame(sorted(folders.items()), VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(out)
-    return out
+    (spark.createDataFrame([(m, f, until) for m, f in sorted(folders.items())], VERSION_SCHEMA)
+     .coalesce(1).write.mode("errorifexists").parquet(out))
+    return out, news
+
+
+def upsert_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
+    """Merge ``batch`` into the current table under ``root`` as its next version; returns the version's path.
+
+    Only months that gain, lose or change a report are rewritten; of the
+    others only keys and arrival times are read.  Merging is idempotent, so
+    a batch that is merged again after a failure gives the same table in a
+    further version; no batch is ever skipped.  One writer at a time may
+    merge into a table.
+    """
+    return _merge(spark, root, batch)[0]
+
+
+def merged_until(spark: SparkSession, version_path: str) -> datetime | None:
+    """The latest arrival time that a version, or one before it, has merged."""
+    return spark.read.schema(VERSION_SCHEMA).parquet(version_path).agg(F.max("merged_until")).first()[0]
+
+
+def merge_newer_deliveries(spark: SparkSession, root: str, deliveries: DataFrame) -> DataFrame:
+    """Merge the deliveries that arrived since the last version; returns the whole table with each row's ``change``.
+
+    ``change`` is inserted, updated or unchanged.  Deliveries with the very
+    time of the last merged one are merged again, which changes nothing
+    unless some of them are new.  Rows without an arrival time are never
+    newer; only the first merge takes them.
+    """
+    last = version_before(spark, root)
+    since = merged_until(spark, last) if last else None
+    if since is not None:
+        deliveries = deliveries.where(F.col("loaded_at") >= F.lit(str(since)).cast("timestamp_ntz"))
+    version, news = _merge(spark, root, deliveries)
+    current = read_version(spark, root, version).select(*SALES_COLUMNS)
+    return (current.join(news.select("report_id", "change"), "report_id", "left")
+            .select(*SALES_COLUMNS, F.coalesce("change", F.lit("unchanged")).alias("change")))
 
 
 def delivery_batches(deliveries: DataFrame) -> list[DataFrame]:
@@ -235,3 +305,20 @@ def _latest_sql(where: str, columns: str) -> str:
 
 CURRENT_REPORTS_SQL = _latest_sql("report_id IS NOT NULL", ", ".join(SALES_COLUMNS))
 
+
+def sales_report_upsert_incremental(spark: SparkSession, table_dir: str, output_dir: str | None = None,
+                                    last_merge: str = LAST_MERGE) -> DataFrame:
+    """Bring a current table that was last merged at ``last_merge`` up to date and tell what that changed."""
+    root = output_dir or scratch_path(spark, "current-sales")
+    deliveries = load_table(spark, table_dir, "outlet_sales")
+    upsert_reports(spark, root, deliveries.where(F.col("loaded_at") < F.lit(last_merge).cast("timestamp_ntz")))
+    return merge_newer_deliveries(spark, root, deliveries)
+
+
+REPORT_CHANGES_SQL = f"""
+SELECT n.*, CASE WHEN o.report_id IS NULL THEN 'inserted' WHEN n.loaded_at > o.loaded_at THEN 'updated'
+            ELSE 'unchanged' END AS change
+FROM ({CURRENT_REPORTS_SQL}) n
+LEFT JOIN ({_latest_sql(f"report_id IS NOT NULL AND loaded_at < TIMESTAMP '{LAST_MERGE}'", "report_id, loaded_at")}) o
+       USING (report_id)
+"""

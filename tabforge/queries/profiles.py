@@ -1,11 +1,15 @@
-"""Profiling queries: schema table, summaries, quartiles and histograms."""
+"""Profiling queries: schema table, summaries, quartiles, histograms and correlations."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.operators import profile
-from tabforge.sources.tables import load_table
+from tabforge.operators.correlation import pairwise_correlations
+from tabforge.sources.tables import TUMOR_FEATURES, load_table
 
 QUARTILE_COLUMNS = ["item_weight", "item_visibility", "item_mrp", "outlet_establishment_year", "item_outlet_sales"]
 HISTOGRAM_COLUMNS = ["item_weight", "item_visibility", "item_mrp", "item_outlet_sales"]
@@ -99,3 +103,23 @@ WHERE bx IS NOT NULL AND b_y IS NOT NULL GROUP BY bx, b_y"""
 SALES_PAIR_GRID_SQL = "\nUNION ALL\n".join(
     _pair_sql(PAIR_COLUMNS[i], PAIR_COLUMNS[j]) for i in range(3) for j in range(i + 1, 3)
 )
+
+
+def biopsy_correlations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Correlation of every pair of biopsy measurements, and of each with the diagnosis (malignant is 1)."""
+    biopsies = load_table(spark, table_dir, "tumor_biopsies")
+    malignant = F.when(F.col("diagnosis") == "M", 1.0).when(F.col("diagnosis") == "B", 0.0)
+    return pairwise_correlations(biopsies.withColumn("diagnosis", malignant), ["diagnosis", *TUMOR_FEATURES])
+
+
+def _correlation_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND NOT isnan({x}) AND {y} IS NOT NULL AND NOT isnan({y})"
+    return (f"SELECT '{x}' AS first_column, '{y}' AS second_column, count(*) AS n_rows, "
+            f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END AS correlation "
+            f"FROM b WHERE {both}")
+
+
+BIOPSY_CORRELATIONS_SQL = (
+    "WITH b AS (SELECT * REPLACE (CASE diagnosis WHEN 'M' THEN 1.0::DOUBLE WHEN 'B' THEN 0.0::DOUBLE END AS diagnosis) "
+    "FROM tumor_biopsies)\n"
+    + "\nUNION ALL ".join(_correlation_sql(x, y) for x, y in combinations(["diagnosis", *TUMOR_FEATURES], 2)))

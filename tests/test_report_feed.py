@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tabforge.operators.missing import impute_approx_median
 from tabforge.operators.profile import exact_lower_medians, exact_quantiles, ranked_values
 from tabforge.operators.split import exact_split
-from tabforge.plans.ingest import SALES_COLUMNS, completed_versions, ingest_sales_feed, read_current, upsert_reports
+from tabforge.plans.ingest import (
+    SALES_COLUMNS,
+    completed_versions,
+    ingest_sales_feed,
+    merge_newer_deliveries,
+    read_current,
+    upsert_reports,
+)
 from tabforge.sources.tables import OUTLET_SALES
 from tabforge.streaming.report_feed import TOTALS_SCHEMA, ReportFeedSink, read_latest, start_report_feed, weekly_totals
 
@@ -81,10 +88,10 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
     root = f"{scratch}/current"
     upsert_reports(spark, root, reports(spark, [(i, 5 * i, 1, "OUT1", 1.0) for i in range(6)]))
     before = month_folders(spark, root)
-    # Report 1 moves from February to May; an older delivery of report 3 changes nothing.
+    # Report 1 moves from February to May; an older delivery of report 3 changes nothing, so April stays too.
     upsert_reports(spark, root, reports(spark, [(1, 20, 2, "OUT1", 5.0), (3, 15, 0, "OUT1", 9.0)]))
     after = month_folders(spark, root)
-    assert {m for m in before if before[m] == after.get(m)} == {"2024-01", "2024-03", "2024-06"}
+    assert {m for m in before if before[m] == after.get(m)} == {"2024-01", "2024-03", "2024-04", "2024-06"}
     assert "2024-02" not in after
     assert {r.report_id: r.item_outlet_sales for r in read_current(spark, root).collect()} == {
         0: 1.0, 1: 5.0, 2: 1.0, 3: 1.0, 4: 1.0, 5: 1.0}
@@ -103,6 +110,29 @@ def test_batches_merge_to_one_table_in_any_order_and_twice(spark, scratch):
     assert tables[0] == tables[1] == tables[2]
 
 
+def changes(df):
+    return {r.report_id: (r.item_outlet_sales, r.change) for r in df.collect()}
+
+
+def test_an_incremental_merge_takes_newer_deliveries_and_tells_what_changed(spark, scratch):
+    root = f"{scratch}/current"
+    first = reports(spark, [(1, 0, 1, "OUT1", 1.0), (2, 5, 2, "OUT1", 2.0), (3, 9, 3, "OUT1", 3.0)])
+    assert set(changes(merge_newer_deliveries(spark, root, first)).values()) == {(float(i), "inserted") for i in (1, 2, 3)}
+    before = month_folders(spark, root)
+    # Report 1 is corrected and moves to April; report 4 is new, comes twice and at the time of the last merge.
+    newer = reports(spark, [(1, 14, 8, "OUT2", 1.5), (4, 9, 3, "OUT1", 4.0), (4, 9, 3, "OUT1", 4.0)])
+    # An old delivery that was never merged is not newer than the last version.
+    feed = first.unionByName(newer).unionByName(reports(spark, [(5, 0, 1, "OUT1", 5.0)]))
+    assert changes(merge_newer_deliveries(spark, root, feed)) == {
+        1: (1.5, "updated"), 2: (2.0, "unchanged"), 3: (3.0, "unchanged"), 4: (4.0, "inserted")}
+    after = month_folders(spark, root)
+    assert set(after) == {"2024-02", "2024-03", "2024-04"}
+    assert {m for m in after if after[m] == before.get(m)} == {"2024-02"}
+    # The same rows again change nothing and rewrite no month.
+    assert {c for _, c in changes(merge_newer_deliveries(spark, root, feed)).values()} == {"unchanged"}
+    assert month_folders(spark, root) == after
+
+
 def test_exact_split_keeps_rows_without_a_key(spark):
     df = spark.range(50).withColumn("k", F.when(F.col("id") % 10 > 0, F.col("id")))
     counts = {r.part: r["count"] for r in exact_split(df, "k", 1, 0.1).groupBy("part").count().collect()}
