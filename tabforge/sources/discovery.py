@@ -9,6 +9,7 @@ so a single odd value deep in a large file can't break the typed table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ NUMBERS = ["int", "bigint", "double"]
 WHOLE = r"^[+-]?[0-9]+$"
 DECIMAL = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# Exports that are read at the same time.
+LOADS_AT_ONCE = 4
 # White space that is trimmed from cells.
 BLANKS = " \t\r\n"
 
@@ -59,7 +62,7 @@ def find_types(cells: DataFrame) -> list[tuple[str, str, int]]:
         cell = F.col(f"`{c}`")
         time = cell.rlike(TIMESTAMP) & cell.try_cast("timestamp_ntz").isNotNull()
         found += [F.count(cell).alias(f"n{i}"), F.max(F.when(cell.isNotNull(), _number_rank(cell))).alias(f"number{i}"),
-                  F.min(time).alias(f"time{i}")]
+                  F.min(F.when(cell.isNotNull(), time)).alias(f"time{i}")]
     row = cells.agg(*found).first()
     types = []
     for i, c in enumerate(cells.columns):
@@ -82,6 +85,6 @@ def load_export(spark: SparkSession, name: str, path: str | Sequence[str], outpu
 
 def load_exports(spark: SparkSession, exports: dict[str, str], output_dir: str, multi_line: bool = True) -> DataFrame:
     """Write every export (name to path) as a typed table ``output_dir/<name>`` and report the schemas found."""
-    rows = [row for name, path in exports.items()
-            for row in load_export(spark, name, path, f"{output_dir}/{name}", multi_line)]
-    return spark.createDataFrame(rows, SCHEMA)
+    load = lambda item: load_export(spark, *item, f"{output_dir}/{item[0]}", multi_line)
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        return spark.createDataFrame([row for rows in pool.map(load, exports.items()) for row in rows], SCHEMA)

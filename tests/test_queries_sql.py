@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabforge.plans import ingest, workflows
+from tabforge.plans import ingest, sales_reports, workflows
 from tabforge.queries import aggregates, columns, encoding, evaluation, filters, missing, modelling, profiles, splits
 from tests.helpers import assert_matches_sql, duck
 
@@ -90,6 +90,11 @@ CASES = [
     ("sales_feature_table", workflows.sales_feature_table, workflows.SALES_FEATURES_SQL),
     ("sales_feed_ingest", ingest.sales_feed_ingest, ingest.CLEAN_SALES_FEED_SQL),
     ("sales_report_upsert", ingest.sales_report_upsert, ingest.CURRENT_REPORTS_SQL),
+    ("sales_report_upsert_incremental", ingest.sales_report_upsert_incremental, ingest.REPORT_CHANGES_SQL),
+    ("biopsy_correlations", profiles.biopsy_correlations, profiles.BIOPSY_CORRELATIONS_SQL),
+    ("outlet_sales_trend", sales_reports.outlet_sales_trend, sales_reports.OUTLET_SALES_TREND_SQL),
+    ("item_master", sales_reports.item_master, sales_reports.ITEM_MASTER_SQL),
+    ("sales_feed_monthly_audit", sales_reports.sales_feed_monthly_audit, sales_reports.MONTHLY_FEED_AUDIT_SQL),
 ]
 
 
