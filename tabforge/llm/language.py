@@ -10,7 +10,6 @@ sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,7 +29,6 @@ SAMPLED_CHARS = 2000
 STEPS = 400
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes that belong to letters: ASCII letters and all bytes of other characters.
 IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)], np.float32)
 
@@ -163,34 +161,43 @@ def train(texts: list[str], languages: list[str], hidden: int = HIDDEN, steps: i
 
 
 def train_on_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       language_column: str = "lang", sampled_docs: int = SAMPLED_DOCS) -> LanguageModel:
+                       language_column: str = "lang", sampled_docs: int = SAMPLED_DOCS) -> LanguageModel | None:
     """Fit the network on a bounded sample of documents whose language is known.
 
     The sample takes up to an equal share of ``sampled_docs`` for every
     language, by a hash of the id, and a stretch of SAMPLED_CHARS from a
     hashed place of each document.  Languages beyond ``sampled_docs`` in
-    number would leave no share and raise an error.
+    number would leave no share and raise an error.  Without any document
+    of a known language there is no model (None).
     """
     text = F.col(text_column)
     known = docs.where(F.col(language_column).isNotNull() & text.isNotNull())
-    names = [r[0] for r in known.select(language_column).distinct().limit(sampled_docs + 1).collect()]
-    if not names or len(names) > sampled_docs:
-        raise ValueError(f"{len(names)} languages for a sample of {sampled_docs} documents")
+    counts = dict(map(tuple, known.groupBy(language_column).count().limit(sampled_docs + 1).collect()))
+    if not counts:
+        return None
+    if len(counts) > sampled_docs:
+        raise ValueError(f"more than {sampled_docs} languages for a sample of {sampled_docs} documents")
+    share = sampled_docs // len(counts)
+    # Only documents with a low hash are ranked: four times as many as are taken, so that a language never runs short.
+    low = {name: min(4 * (share + 25) * 2 ** 64 // n, 2 ** 64 - 1) - 2 ** 63 for name, n in counts.items()}
     room = F.greatest(F.length(text) - SAMPLED_CHARS, F.lit(0)) + 1
     place = (F.pmod(F.xxhash64(id_column), room) + 1).cast("int")
-    order = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("language").orderBy("hash", "doc_id")
     rows = (known.select(F.col(id_column).alias("doc_id"), F.col(language_column).alias("language"),
-                         F.substring(text, place, F.lit(SAMPLED_CHARS)).alias("text"))
-            .withColumn("at", F.row_number().over(order)).where(F.col("at") <= sampled_docs // len(names)).toPandas())
+                         F.xxhash64(id_column).alias("hash"), F.substring(text, place, F.lit(SAMPLED_CHARS)).alias("text"))
+            .where(F.col("hash") <= F.element_at(F.create_map(*[F.lit(x) for item in low.items() for x in item]), F.col("language")))
+            .withColumn("at", F.row_number().over(order)).where(F.col("at") <= share)
+            .select("doc_id", "language", "text").toPandas())
     rows = rows.sort_values(["language", "doc_id", "text"])
     return train(rows["text"].tolist(), rows["language"].tolist())
 
 
-def _labels(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _labels(batches: Iterable[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
+    languages = model.languages if model else [UNKNOWN]
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        shares = np.zeros((len(texts), len(model.languages)))
-        readable = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        shares = np.zeros((len(texts), len(languages)))
+        readable = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         group: list[int] = []
         size = 0
         for i in readable:
@@ -203,16 +210,16 @@ def _labels(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator
         known = np.zeros(len(texts), bool)
         known[readable] = True
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]),
+            [batch.column(0), pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)]),
              pa.array(np.where(known, shares.max(1), 0.0).clip(0, 1))], names=["doc_id", "lang_pred", "score"])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text"
                        ) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; ``und`` with score 0 for a text that is NULL or has no letter.
 
-    Repeated rows are labelled each; an empty table gives no rows; other
-    columns of ``docs`` are not read.
+    Without a model every text is ``und``.  Repeated rows are labelled each;
+    an empty table gives no rows; other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(partial(_labels, model=model), "doc_id long, lang_pred string, score double")

@@ -24,13 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.tokens import MAX_KNOWN_WORDS, slices, tokenizer_path
+from tabforge.llm.tokens import slices, tokenizer_path
 
 SPACE = "▁"
 _UNIT = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # Characters of one suffix array; a longer word has one of its own.
 INDEXED_CHARS = 500_000
+# Longer words are encoded in sections of about this size where that is possible.
+SECTION_CHARS = 50_000
+# A worker forgets its words beyond this many.
+MAX_KNOWN_WORDS = 1_000_000
 
 
 class PieceModel:
@@ -68,8 +72,30 @@ class PieceModel:
         width = 2 * self.longest
         self.low = np.array([c.ljust(width, b"\0") for c in codes], f"S{width}")
         self.high = np.array([c.ljust(width, b"\xff") for c in codes], f"S{width}")
+        # Characters that stand side by side in a piece: no piece reaches over any other boundary.
+        self.neighbours = np.unique(np.concatenate([self._pairs(t) for t, _ in texts]))
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def _pairs(self, text: str) -> np.ndarray:
+        codes = self.code[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].astype(np.uint32)
+        return codes[:-1] << 16 | codes[1:]
+
+    def sections(self, word: str) -> list[str]:
+        """A long word cut where no piece reaches across, so that its parts can be encoded one by one.
+
+        Scripts without spaces have such places everywhere; a word without
+        any stays whole.
+        """
+        if len(word) <= SECTION_CHARS:
+            return [word]
+        cuts = np.append(np.flatnonzero(~np.isin(self._pairs(word), self.neighbours)) + 1, len(word)).tolist()
+        parts, start = [], 0
+        for cut, following in zip(cuts, [*cuts[1:], len(word) + SECTION_CHARS + 1]):
+            if following - start > SECTION_CHARS:
+                parts.append(word[start:cut])
+                start = cut
+        return parts
+
     def edges(self, text: str) -> np.ndarray:
         """Piece id for every start and length in ``text``, or -1."""
         codes = self.code[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
@@ -123,6 +149,14 @@ class PieceModel:
 
     def learn(self, words: Sequence[str]) -> None:
         """Encode new words; every word keeps the spaces that lead it."""
+        divided = {w: parts for w in words if len(w) > SECTION_CHARS and len(parts := self.sections(w)) > 1}
+        if divided:
+            sections = {p for parts in divided.values() for p in parts if p not in self.known}
+            self.learn(list(sections.union(words).difference(divided)))
+            self.known.update((w, tuple(i for p in parts for i in self.known[p])) for w, parts in divided.items())
+            for part in sections.difference(words):
+                del self.known[part]
+            return
         group: list[str] = []
         chars = 0
         for i, word in enumerate(words):

@@ -54,7 +54,8 @@ def count_tokens(files: DataFrame, separator: int, id_bytes: int = 2, block_toke
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / block_tokens))))
               .select("path", "block", (F.col("block") * block_tokens).alias("first"),
                       F.least(F.lit(block_tokens), F.col("size") - F.col("block") * block_tokens).alias("n_tokens"))
-              .repartition("path", "block"))
+              # A stated number of partitions keeps these small rows from being merged into one task.
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "block"))
     written = scratch_path(spark, "separators")
     blocks.mapInArrow(partial(_scan, separator=separator, id_bytes=id_bytes), BLOCK_SCHEMA).write.parquet(written)
     found = spark.read.schema(BLOCK_SCHEMA).parquet(written)

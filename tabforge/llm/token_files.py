@@ -165,7 +165,8 @@ def read_token_shards(manifest: DataFrame, wanted: Sequence[int] | None = None,
     # One manifest row stands for a whole shard, so this order is over few rows.
     before = Window.orderBy("first_doc", "path").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    spread = shards.repartition(F.col("path"))
+    # With a stated number of partitions, the few small rows are not merged into one task, which would read all shards.
+    spread = shards.repartition(int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     if not digest:
         return spread.mapInArrow(partial(_read, wanted=wanted), "doc_id long, start long, ids array<int>")
     return spread.mapInArrow(partial(_digests, wanted=wanted), "doc_id long, start long, n_tokens long, ids_crc32 long")

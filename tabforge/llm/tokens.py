@@ -10,8 +10,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# A worker forgets its words beyond this many: about 60 MB.
-MAX_KNOWN_WORDS = 100_000
+# With more words than this (about 100 MB) a worker forgets all but the first ones, which are mostly the common ones.
+MAX_KNOWN_WORDS = 300_000
+KEPT_WORDS = 200_000
 # Texts are handled in slices of about this many characters.
 SLICE_CHARS = 2_000_000
 # New words are encoded in texts of this many.
@@ -82,6 +83,17 @@ class ByteBpeEncoder:
         self.opens_word = np.array([self.tokenizer.id_to_token(i).startswith("Ġ") for i in range(self.vocabulary)])
         self._forget()
 
+    def _shrink(self) -> None:
+        """Keep the first words only."""
+        first, spaced = self.first, self.spaced
+        ids = ragged(self.ids, self.starts[:KEPT_WORDS], self.lengths[:KEPT_WORDS])
+        lengths = self.lengths[:KEPT_WORDS].copy()
+        self._forget()
+        for words, old in ((self.first, first), (self.spaced, spaced)):
+            words.update((w, n) for w, n in old.items() if n < KEPT_WORDS)
+        self.count, self.ids, self.lengths = len(lengths), ids, lengths
+        self.starts = np.cumsum(lengths) - lengths
+
     def _forget(self) -> None:
         self.count, self.new = 0, []
         self.first, self.spaced = _Words(self, ""), _Words(self, " ")
@@ -123,7 +135,7 @@ class ByteBpeEncoder:
     def encode(self, texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by ``end``; and the length of each."""
         if self.count > MAX_KNOWN_WORDS:
-            self._forget()
+            self._shrink()
         words: list[int] = []
         per_text: list[int] = []
         whole: dict[int, str] = {}

@@ -306,7 +306,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     rows = (docs.select(F.col(id_column).alias("doc_id"),
                         F.substring(text, (F.pmod(F.xxhash64(id_column), room) + 1).cast("int"), F.lit(SAMPLED_CHARS))
                         .alias("text"))
-            .join(F.broadcast(chosen), "doc_id").toPandas())
+            .join(F.broadcast(chosen), "doc_id")
+            # One text for each id, however often its row is repeated.
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas())
     rows = rows.sort_values(["doc_id", "text"])
     return train(rows["text"].tolist(), rows["toxic"].tolist())
 

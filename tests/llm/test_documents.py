@@ -188,6 +188,18 @@ def test_language_network_learns_held_out_texts(spark):
     assert got[1] == got[2] == got[3] == ("und", 0.0) and got[4][0] in alphabets
 
 
+def test_languages_without_a_labelled_document(spark, no_docs):
+    assert language.train_on_documents(no_docs) is None
+    some = spark.createDataFrame([(1, "good morning", "en"), (2, "½ ² 3", "en"), (1, "good morning", "en")],
+                                 "doc_id long, text string, lang string")
+    assert {tuple(r)[1:] for r in language.identify_languages(some, None).collect()} == {("und", 0.0)}
+    model = language.train_on_documents(some, sampled_docs=10)
+    assert language.identify_languages(no_docs, model).count() == 0
+    # Fractions and raised digits are no letters.
+    assert sorted((r.doc_id, r.lang_pred) for r in language.identify_languages(some, model).collect()) == [
+        (1, "en"), (1, "en"), (2, "und")]
+
+
 def test_language_gradients_match_differences():
     rng = np.random.default_rng(0)
     layer = language.Direction(rng, 3)

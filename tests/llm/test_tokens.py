@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabforge.llm import packing, pieces, token_counts, token_files
@@ -53,6 +55,18 @@ def test_suffix_array_encoding_equals_sentencepiece(texts):
     assert pieces.piece_model(path).encode(texts) == want
 
 
+def test_long_texts_without_spaces_are_encoded_in_sections(monkeypatch):
+    monkeypatch.setattr(pieces, "SECTION_CHARS", 40)
+    path = tokenizer_path("piece_bpe_32k.model")
+    rng = random.Random(6)
+    texts = ["".join(rng.choice(letters) for _ in range(n)) for letters in ("漢字日本語中国人大学。", "abcdeé漢", "a", "😀x") for n in (41, 3000)]
+    texts.append(" ".join(texts))
+    model = pieces.PieceModel(path)
+    assert len(model.sections(texts[1])) > 10 and model.sections(texts[5]) == [texts[5]]
+    assert all("".join(model.sections(t)) == t for t in texts)
+    assert model.encode(texts) == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_pieces_round_trip(odd_docs, odd_rows, no_docs):
     encoded = pieces.encode_pieces(odd_docs)
     back = sorted((r.doc_id, r.text) for r in pieces.decode_pieces(encoded).collect())
@@ -84,6 +98,17 @@ def test_packed_pieces_cover_every_document_once(odd_docs, odd_rows, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_several_tasks_read_the_shards(spark, scratch):
+    manifest = None
+    for part in range(6):
+        docs = spark.range(100 * part, 100 * part + 100).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+        shards = token_files.write_token_shards(docs, folder=f"{scratch}/{part}")
+        manifest = manifest.unionByName(shards) if manifest else shards
+    read = token_files.read_token_shards(manifest, digest=True).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in read}) > 1
+    assert sorted((r.doc_id, r.start) for r in read) == [(i, i * read[0].n_tokens) for i in range(600)]
+
+
 def test_shards_read_back_in_id_order(spark, odd_docs, odd_rows, no_docs):
     manifest = token_files.write_token_shards(odd_docs)
     ordered = sorted(odd_rows, key=lambda r: (r[0], r[1] or ""))
