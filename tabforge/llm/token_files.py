@@ -33,6 +33,8 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
 NO_ID = -(1 << 63)
+# Words that a writing task remembers: about 300 MB, for a tenth less time than with the usual number.
+KNOWN_WORDS = 1_000_000
 SHARD_SCHEMA = "path string, first_doc long, n_documents long, n_tokens long, id_bytes int"
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
@@ -103,9 +105,9 @@ class ShardReader:
 
 
 def _write(batches: Iterable[pa.RecordBatch], folder: str, path: str, end: int) -> Iterator[pa.RecordBatch]:
-    id_bytes = 2 if max(encoder(path).vocabulary - 1, end) < 1 << 16 else 4
+    id_bytes = 2 if max(encoder(path, KNOWN_WORDS).vocabulary - 1, end) < 1 << 16 else 4
     shard = writer = None
-    for keys, ids, sizes in encoded_documents(batches, path, end):
+    for keys, ids, sizes in encoded_documents(batches, path, end, KNOWN_WORDS):
         if writer is None:
             shard = new_file(folder, ".tokens.zst")
             store, inner = open_store(shard)

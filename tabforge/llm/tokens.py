@@ -10,9 +10,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# With more words than this (about 100 MB) a worker forgets all but the first ones, which are mostly the common ones.
-MAX_KNOWN_WORDS = 300_000
-KEPT_WORDS = 200_000
+# With more words than this (about 100 MB) a worker forgets the last third: the first ones are mostly the common ones.
+KNOWN_WORDS = 300_000
 # Texts are handled in slices of about this many characters.
 SLICE_CHARS = 2_000_000
 # New words are encoded in texts of this many.
@@ -72,7 +71,7 @@ class ByteBpeEncoder:
     special token are encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -81,16 +80,18 @@ class ByteBpeEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         # These vocabularies write a leading space as the letter G with a dot.
         self.opens_word = np.array([self.tokenizer.id_to_token(i).startswith("Ġ") for i in range(self.vocabulary)])
+        self.known_words = known_words
         self._forget()
 
     def _shrink(self) -> None:
         """Keep the first words only."""
+        kept = self.known_words * 2 // 3
         first, spaced = self.first, self.spaced
-        ids = ragged(self.ids, self.starts[:KEPT_WORDS], self.lengths[:KEPT_WORDS])
-        lengths = self.lengths[:KEPT_WORDS].copy()
+        ids = ragged(self.ids, self.starts[:kept], self.lengths[:kept])
+        lengths = self.lengths[:kept].copy()
         self._forget()
         for words, old in ((self.first, first), (self.spaced, spaced)):
-            words.update((w, n) for w, n in old.items() if n < KEPT_WORDS)
+            words.update((w, n) for w, n in old.items() if n < kept)
         self.count, self.ids, self.lengths = len(lengths), ids, lengths
         self.starts = np.cumsum(lengths) - lengths
 
@@ -134,7 +135,7 @@ class ByteBpeEncoder:
 
     def encode(self, texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by ``end``; and the length of each."""
-        if self.count > MAX_KNOWN_WORDS:
+        if self.count > self.known_words:
             self._shrink()
         words: list[int] = []
         per_text: list[int] = []
@@ -172,18 +173,18 @@ class ByteBpeEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> ByteBpeEncoder:
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> ByteBpeEncoder:
     """The worker's encoder for a tokenizer file; it lives as long as the worker process."""
-    return ByteBpeEncoder(path)
+    return ByteBpeEncoder(path, known_words)
 
 
-def encoded_documents(batches: Iterable[pa.RecordBatch], path: str, end: int
+def encoded_documents(batches: Iterable[pa.RecordBatch], path: str, end: int, known_words: int = KNOWN_WORDS
                       ) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
     """For slices of (id, text) batches: the ids of the documents, all their tokens, and each one's length."""
     for batch in batches:
         keys = batch.column(0).to_pylist()
         at = 0
         for texts in slices(batch.column(1).to_pylist()):
-            ids, sizes = encoder(path).encode(texts, end)
+            ids, sizes = encoder(path, known_words).encode(texts, end)
             yield keys[at:at + len(texts)], ids, sizes
             at += len(texts)
