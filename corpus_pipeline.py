@@ -30,8 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the remaining documents into training sequences.
+
+    The workers still hold memory from the stages before, so they remember fewer words than they could.
+    """
+    return packing.pack_documents(docs, known_words=100_000)
 
 
 STAGES = [("toxicity", drop_toxic), ("quality", drop_low_quality), ("near_duplicates", drop_near_duplicates),

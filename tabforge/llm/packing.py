@@ -32,6 +32,9 @@ MERGED_PARTITIONS = 16
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                 "part int, window long, offset long, open boolean")
 
+# Words that a task remembers: about 200 MB.
+KNOWN_WORDS = 600_000
+
 
 class OpenWindows:
     """A fixed number of partly filled windows; ``put`` returns the window it emits, if any."""
@@ -63,7 +66,8 @@ class OpenWindows:
         return emitted
 
 
-def _place(batches: Iterable[pa.RecordBatch], path: str, end: int, size: int, most: int) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterable[pa.RecordBatch], path: str, end: int, size: int, most: int, known_words: int
+           ) -> Iterator[pa.RecordBatch]:
     """Pieces of a partition's documents with their window and the offset in it."""
     from pyspark import TaskContext
 
@@ -76,7 +80,7 @@ def _place(batches: Iterable[pa.RecordBatch], path: str, end: int, size: int, mo
         columns = list(zip(*found)) if found else [()] * len(names)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    for keys, ids, sizes in encoded_documents(batches, path, end):
+    for keys, ids, sizes in encoded_documents(batches, path, end, known_words):
         data = memoryview(ids.astype("<u4", copy=False)).cast("B")
         out: list[tuple] = []
         at = 0
@@ -113,7 +117,7 @@ def _merge(left: pd.DataFrame, size: int, most: int) -> pd.DataFrame:
 
 def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", end: int = 1,
                    window_tokens: int = WINDOW_TOKENS, open_windows: int = OPEN_WINDOWS,
-                   tokenizer: str | None = None) -> DataFrame:
+                   tokenizer: str | None = None, known_words: int = KNOWN_WORDS) -> DataFrame:
     """One row per piece: where each part of each document lies in the packed sequences.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
@@ -121,7 +125,8 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text longer than a window is cut at multiples of the window.  Repeated
     rows are packed as documents of their own; an empty table gives no rows.
     Other columns of ``docs`` are not read.  ``sequence_id`` is unique, not
-    gapless.
+    gapless.  A task remembers the ids of ``known_words`` words: fewer take
+    less memory and more time.
 
     Placements are written once to the shared checkpoint folder, since the
     merge of leftovers and the result must see the same windows.
@@ -129,7 +134,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     place = partial(_place, path=tokenizer or tokenizer_path("byte_bpe_50k.json"), end=end, size=window_tokens,
-                    most=open_windows)
+                    most=open_windows, known_words=known_words)
     written = scratch_path(spark, "packed")
     rows.mapInArrow(place, PIECE_SCHEMA).write.parquet(written)
     placed = spark.read.schema(PIECE_SCHEMA).parquet(written)
