@@ -115,16 +115,23 @@ def ranked_values(long: DataFrame, group: str, value: str) -> DataFrame:
             .select(group, value, (last - F.col("_c") + 1).alias("_first"), last.alias("_last")))
 
 
-def exact_lower_medians(long: DataFrame, group: str, value: str) -> DataFrame:
-    """Lower median of ``value`` per group: the value at 1-based rank ``ceil(n / 2)``.
+def exact_lower_quantiles(long: DataFrame, group: str, value: str, parts: int) -> DataFrame:
+    """The ``parts - 1`` values that cut each group into ``parts`` equal shares: (group, ``part``, ``quantile``).
 
-    This is ``percentile_disc(0.5)``: the smallest value with at least half
-    of the group's values at or below it, so it always occurs in the data.
+    Cut ``i`` is the smallest value with at least ``i / parts`` of the
+    group's values at or below it (``percentile_disc``), so it always occurs
+    in the data.
     """
-    targets = _group_starts(long, group).select(
-        group, (F.col("_start") + F.ceil(F.col("_n") / 2)).cast("bigint").alias("_pos"))
+    cuts = _group_starts(long, group).withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+    targets = cuts.select(group, "part", F.expr(f"_start + (_n * part + {parts - 1}) div {parts}").alias("_pos"))
     return (ranked_values(long, group, value).join(F.broadcast(targets), group)
-            .where(F.col("_pos").between(F.col("_first"), F.col("_last"))).select(group, F.col(value).alias("median")))
+            .where(F.col("_pos").between(F.col("_first"), F.col("_last")))
+            .select(group, "part", F.col(value).alias("quantile")))
+
+
+def exact_lower_medians(long: DataFrame, group: str, value: str) -> DataFrame:
+    """Lower median of ``value`` per group: the value at 1-based rank ``ceil(n / 2)``."""
+    return exact_lower_quantiles(long, group, value, 2).select(group, F.col("quantile").alias("median"))
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:

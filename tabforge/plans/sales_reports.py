@@ -47,12 +47,12 @@ def outlet_sales_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     return weekly_trend(latest_reports(spark, table_dir))
 
 
-_LATEST_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY loaded_at DESC) AS rn
+LATEST_REPORTS_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY loaded_at DESC) AS rn
                 FROM outlet_sales WHERE report_id IS NOT NULL) WHERE rn = 1)"""
 
 OUTLET_SALES_TREND_SQL = f"""
 WITH w AS (SELECT outlet_identifier, period_start, sum(item_outlet_sales) AS total_sales
-           FROM {_LATEST_SQL} GROUP BY ALL)
+           FROM {LATEST_REPORTS_SQL} GROUP BY ALL)
 SELECT w.outlet_identifier, w.period_start, w.total_sales,
        (SELECT avg(r.total_sales) FROM w r WHERE r.outlet_identifier = w.outlet_identifier
           AND r.period_start BETWEEN w.period_start - INTERVAL 28 DAYS AND w.period_start - INTERVAL 1 DAY) AS recent_mean,
@@ -108,7 +108,7 @@ def _item_master_sql() -> str:
                       f"(SELECT item_identifier, {c}, count(*) AS n FROM r WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY ALL")
     return f"""
 WITH r AS (SELECT item_identifier, report_id, period_start, item_mrp, item_type, {fat} AS fat_content,
-                  CASE WHEN NOT isnan(item_weight) THEN item_weight END AS item_weight FROM {_LATEST_SQL}),
+                  CASE WHEN NOT isnan(item_weight) THEN item_weight END AS item_weight FROM {LATEST_REPORTS_SQL}),
      t AS ({best('item_type')}), f AS ({best('fat_content')}), w AS ({best('item_weight')}),
      i AS (SELECT item_identifier, first(item_mrp ORDER BY period_start DESC, report_id DESC) AS last_mrp,
                   count(*) AS n_reports FROM r GROUP BY ALL)

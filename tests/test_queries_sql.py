@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabforge.plans import ingest, sales_reports, workflows
+from tabforge.plans import ingest, sales_monitoring, sales_reports, workflows
 from tabforge.queries import aggregates, columns, encoding, evaluation, filters, missing, modelling, profiles, splits
 from tests.helpers import assert_matches_sql, duck
 
@@ -95,6 +95,9 @@ CASES = [
     ("outlet_sales_trend", sales_reports.outlet_sales_trend, sales_reports.OUTLET_SALES_TREND_SQL),
     ("item_master", sales_reports.item_master, sales_reports.ITEM_MASTER_SQL),
     ("sales_feed_monthly_audit", sales_reports.sales_feed_monthly_audit, sales_reports.MONTHLY_FEED_AUDIT_SQL),
+    ("sales_total_completeness", sales_monitoring.sales_total_completeness, sales_monitoring.SALES_TOTAL_COMPLETENESS_SQL),
+    ("sales_feature_drift", sales_monitoring.sales_feature_drift, sales_monitoring.SALES_FEATURE_DRIFT_SQL),
+    ("outlet_assortment_gaps", sales_monitoring.outlet_assortment_gaps, sales_monitoring.OUTLET_ASSORTMENT_GAPS_SQL),
 ]
 
 
