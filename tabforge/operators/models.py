@@ -47,6 +47,12 @@ def logistic_pipeline(features: Sequence[str], label: str, pre: Sequence = (), t
     return Pipeline(stages=[*pre, assembler(features), lr])
 
 
+def penalised_logistic(strength: float) -> LogisticRegression:
+    """Logistic regression with a ridge penalty on the standardised coefficients; the intercept is free."""
+    return LogisticRegression(regParam=strength, elasticNetParam=0.0, standardization=True, maxIter=500, tol=1e-10,
+                              family="binomial")
+
+
 def forest_classifier_pipeline(features: Sequence[str], label: str, pre: Sequence = (), trees: int = 20,
                                depth: int = 5, seed: int = 42, max_bins: int = 32) -> Pipeline:
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,

@@ -1,19 +1,18 @@
-"""Studies that choose or explain a model: regularisation by cross-validation, and what drives a purchase."""
+"""Studies that choose or explain a model: regularisation by cross-validation, what drives a purchase, how many rows do."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabforge.functions.keys import hash_percent
+from tabforge.functions.keys import hash_percent, split_part
 from tabforge.operators.features import frequency_indexer
-from tabforge.operators.models import assembler, forest_classifier_pipeline
+from tabforge.operators.models import assembler, forest_classifier_pipeline, penalised_logistic
 from tabforge.queries.modelling import complete
 from tabforge.session import checkpoint_root, scratch_path
 from tabforge.sources import model_store
@@ -26,12 +25,9 @@ FITS_AT_ONCE = 8
 
 SURVEY_FEATURES = ["age", "gender", "education", "review"]
 REVIEWS = ["Poor", "Average", "Good"]
-
-
-def penalised_logistic(strength: float) -> LogisticRegression:
-    """Logistic regression with a ridge penalty on the standardised coefficients; the intercept is free."""
-    return LogisticRegression(regParam=strength, elasticNetParam=0.0, standardization=True, maxIter=500, tol=1e-10,
-                              family="binomial")
+# Numbers of survey answers to train on, beside all there are.
+SAMPLE_SIZES = [30, 100, 300, 1000, 3000, 10000, 30000]
+SAMPLES = 5
 
 
 def cross_validated_areas(rows: DataFrame, strengths: list[float], folds: int = FOLDS
@@ -134,3 +130,61 @@ def purchase_driver_study(spark: SparkSession, table_dir: str) -> DataFrame:
     checkpoint_root(spark)
     counted = answers.groupBy(*SURVEY_FEATURES).agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("bought")).checkpoint()
     return partial_dependence(model, counted, SURVEY_FEATURES, "bought")
+
+
+def sample_size_study(train: DataFrame, test: DataFrame, key: str, sizes: list[int], samples: int) -> list[tuple]:
+    """Accuracy of forests trained on few rows and on all: one tuple per size.
+
+    ``train`` and ``test`` hold the survey features and ``label``.  Sample
+    ``j`` of a size is the training rows that come first by a hash of ``j``
+    and the key, so larger samples contain the smaller ones.  Accuracy is
+    computed on counted distinct rows.
+    """
+    n_train = train.count()
+    sizes = sorted({s for s in sizes if s < n_train} | ({n_train} if n_train else set()))
+    largest = max([s for s in sizes if s < n_train], default=0)
+    columns = [*SURVEY_FEATURES, "label"]
+    drawn = {}
+    for j in range(1, samples + 1):
+        # At most the largest sample size of rows are ordered in one place.
+        first = train.withColumn("draw", F.md5(F.concat(F.lit(f"{j}:"), F.col(key).cast("string")))).orderBy("draw", key).limit(largest)
+        drawn[j] = first.withColumn("place", F.row_number().over(Window.orderBy("draw", key))).select("place", *columns).checkpoint()
+    counted = lambda rows: rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    tested = counted(test).checkpoint()
+    answers = {r.label: r.n for r in tested.groupBy("label").agg(F.sum("n").alias("n")).collect()}  # two rows
+    n_test = sum(answers.values())
+    categories = SURVEY_FEATURES[1:]
+    indexes = [f"{c}_index" for c in categories]
+
+    def fit(task: tuple[int, int]) -> tuple[float | None, float]:
+        size, j = task
+        rows = train.select(*columns) if size == n_train else drawn[j].where(F.col("place") <= size)
+        # A small sample may lack a category that the test rows have.
+        index = frequency_indexer(categories, indexes, handle_invalid="keep")
+        model = forest_classifier_pipeline(["age", *indexes], "label", pre=[index], seed=j).fit(rows)
+        right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0)) / F.sum("n")
+        share = lambda table: model.transform(table).agg(right).first()[0]
+        return share(tested), share(counted(rows))
+
+    tasks = [(s, j) for s in sizes for j in range(1, samples + 1)]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        found = dict(zip(tasks, pool.map(fit, tasks)))
+    result = []
+    for s in sizes:
+        on_test, own = zip(*(found[s, j] for j in range(1, samples + 1)))
+        known = on_test if n_test else ()
+        result.append((s, sum(known) / samples if known else None, min(known, default=None), max(known, default=None),
+                       sum(own) / samples, max(answers.values()) / n_test if n_test else None, n_test))
+    return result
+
+
+def purchase_sample_size_study(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How well a purchase forecast does when it is trained on few survey answers."""
+    checkpoint_root(spark)
+    answers = survey_answers(load_table(spark, table_dir, "purchase_responses").distinct())
+    answers = answers.select("respondent_id", *SURVEY_FEATURES, (F.col("purchased") == "Yes").cast("double").alias("label"),
+                             split_part("respondent_id", 42, 20).alias("part")).checkpoint()
+    found = sample_size_study(answers.where("part = 'train'"), answers.where("part = 'test'"), "respondent_id", SAMPLE_SIZES,
+                              SAMPLES)
+    return spark.createDataFrame(found, "n_train bigint, mean_accuracy double, min_accuracy double, max_accuracy double, "
+                                        "own_accuracy double, majority_share double, n_test bigint")

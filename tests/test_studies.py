@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.correlation import pairwise_correlations
 from tabforge.operators.models import forest_classifier_pipeline
-from tabforge.plans.studies import cross_validated_areas, partial_dependence
+from tabforge.plans.studies import cross_validated_areas, partial_dependence, sample_size_study
 from tabforge.sources.tables import LOAN_APPLICATIONS
 from tabforge.streaming.scoring import read_scores, start_scoring, train_default_model
+from tests.helpers import newton_fit
 
 
 def test_correlations_with_gaps_equal_numpy(spark):
@@ -40,18 +41,6 @@ def test_correlations_with_gaps_equal_numpy(spark):
     assert {tuple(r)[2:] for r in pairwise_correlations(df.where("false"), names).collect()} == {(0, None)}
 
 
-def newton_fit(x, y, strength):
-    """Ridge-penalised logistic regression on standardised columns; coefficients on the original scale."""
-    scale = x.std(0, ddof=1)
-    z = np.hstack([x / scale, np.ones((len(x), 1))])
-    penalty = np.diag([strength] * x.shape[1] + [0.0])
-    w = np.zeros(z.shape[1])
-    for _ in range(60):
-        p = 1 / (1 + np.exp(-z @ w))
-        w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z / len(x) + penalty, z.T @ (p - y) / len(x) + penalty @ w)
-    return np.append(w[:-1] / scale, w[-1])
-
-
 def area(score, y):
     good, bad = score[y == 1][:, None], score[y == 0][None]
     return ((good > bad) + 0.5 * (good == bad)).mean() if good.size and bad.size else None
@@ -116,3 +105,21 @@ def test_a_restarted_stream_scores_every_application_once(spark, scratch):
             assert (r.probability, r.prediction) == (None, None)
         else:
             assert 0 < r.probability < 1 and r.prediction == int(r.probability > 0.5)
+
+
+def test_accuracy_by_sample_size(spark):
+    """What someone buys follows from the review alone, except that one training answer in five is wrong."""
+    def answers(n, noisy):
+        reviews = ["Poor", "Average", "Good"]
+        return spark.createDataFrame(
+            [(i, 20 + i % 40, "FM"[i % 2], "UG", reviews[i % 3], float((i % 3 == 2) != (noisy and i % 5 == 0))) for i in range(n)],
+            "id int, age int, gender string, education string, review string, label double")
+
+    train = answers(600, True)
+    found = sample_size_study(train, answers(90, False), "id", [30, 300, 600, 1000], 3)
+    assert [r[0] for r in found] == [30, 300, 600]
+    for _, mean, least, most, own, majority, n_test in found:
+        assert 0 <= least <= mean <= most <= 1 and 0 < own <= 1 and (majority, n_test) == (pytest.approx(2 / 3), 90)
+    assert found[-1][1] > 0.95 and found[-1][4] >= 0.79
+    untested = sample_size_study(train.limit(40), answers(0, False), "id", [30], 1)
+    assert [(r[0], r[1], r[2], r[3], r[5], r[6]) for r in untested] == [(n, None, None, None, None, 0) for n in (30, 40)]
