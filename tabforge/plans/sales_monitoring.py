@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.recode import nan_to_null, normalized_text
@@ -80,47 +80,49 @@ GROUP BY m.period_start, days_after, final_sales
 """
 
 
-def feature_drift(base: DataFrame, new: DataFrame, features: list[str], measured: list[str], month: str) -> DataFrame:
-    """Distance between each month's values in ``new`` and those in ``base``, feature by feature.
+def feature_drift(reports: DataFrame, since: dt.date, features: list[str], measured: list[str]) -> DataFrame:
+    """Distance between the values of each month from ``since`` on and those of all reports before, by feature.
 
     The distance is the share of rows that would have to change groups
-    (total variation), ``new_share`` the share in groups that ``base``
-    lacks.  Values are groups by themselves; ``measured`` columns are
-    grouped by the deciles of ``base``, and missing values are one group.
+    (total variation), ``new_share`` the share in groups that the earlier
+    reports lack.  Values are groups by themselves; ``measured`` columns are
+    grouped by the deciles of the earlier reports, and missing values are
+    one group.
     """
+    checkpoint_root(reports.sparkSession)
+    month = F.when(F.col("period_start") >= F.lit(since), F.date_format("period_start", "yyyy-MM"))
+    # Deciles and counts read the same rows: store them once.  Rows without a month are the base.
+    rows = reports.select(month.alias("month"), *features).checkpoint()
     # Nine cuts for each measured column.
-    found = exact_lower_quantiles(melt_numeric(base, measured), "column_name", "value", 10).collect()
+    found = exact_lower_quantiles(melt_numeric(rows.where("month IS NULL"), measured), "column_name", "value", 10).collect()
     cuts = {c: [r["quantile"] for r in found if r["column_name"] == c] for c in measured}
 
-    def group(c: str):
+    def group(c: str) -> Column:
         if c not in measured:
             return F.col(c).cast("string")
         below = F.size(F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: cut < F.col(c))) if cuts[c] else F.lit(0)
         return F.when(nan_to_null(c).isNotNull(), below.cast("string"))
 
     values = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), group(c).alias("value")) for c in features]))
-    rows = base.select(F.lit(None).cast("string").alias("month"), values).unionByName(
-        new.select(F.date_format(month, "yyyy-MM").alias("month"), values))
-    counts = rows.groupBy("month", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    # One row per month and group of values: the rows without a month are the base.
-    in_base = F.when(F.col("month").isNull(), F.col("n"))
-    counts = counts.withColumns({
-        "base_n": F.max(in_base).over(Window.partitionBy("feature", "value")),
-        "base_all": F.sum(in_base).over(Window.partitionBy("feature")),
-        "all": F.sum("n").over(Window.partitionBy("feature", "month"))})
-    share, base_share = F.col("n") / F.col("all"), F.coalesce("base_n", F.lit(0)) / F.col("base_all")
-    has_base = F.col("base_all").isNotNull()
-    return counts.where(F.col("month").isNotNull()).groupBy("month", "feature").agg(
-        F.sum("n").alias("n_reports"),
-        F.sum(F.when(has_base, F.greatest(share - base_share, F.lit(0.0)))).alias("distance"),
-        F.sum(F.when(has_base, F.when(F.col("base_n").isNull(), share).otherwise(0.0))).alias("new_share"))
-
-
-def sales_feature_drift(spark: SparkSession, table_dir: str, since: dt.date = NEW_SINCE) -> DataFrame:
+    counts = rows.select("month", values).groupBy("month", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_reports"))
+    n_base = rows.where("month IS NULL").count()
+    in_base = F.max(F.when(F.col("month").isNull(), F.col("n"))).over(Window.partitionBy("feature", "value"))
+    compared = counts.withColumn("base_n", in_base).join(totals, "month")  # leaves out the base itself
+    if not n_base:
+        nothing = F.lit(None).cast("double")
+        return compared.groupBy("month", "feature").agg(
+            F.max("n_reports").alias("n_reports"), F.max(nothing).alias("distance"), F.max(nothing).alias("new_share"))
+    share, base_share = F.col("n") / F.col("n_reports"), F.coalesce("base_n", F.lit(0)) / F.lit(n_base)
+    return compared.groupBy("month", "feature").agg(
+        F.max("n_reports").alias("n_reports"), F.sum(F.greatest(share - base_share, F.lit(0.0))).alias("distance"),
+        F.sum(F.when(F.col("base_n").isNull(), share).otherwise(0.0)).alias("new_share"))
+
+
+def sales_feature_drift(spark: SparkSession, table_dir: str) -> DataFrame:
     """Drift of every month's reports from those that the sales model was trained on."""
     reports = latest_reports(spark, table_dir).withColumn("item_fat_content", normalized_text("item_fat_content"))
-    is_new = F.col("period_start") >= F.lit(since)
-    return feature_drift(reports.where(~is_new), reports.where(is_new), WATCHED, MEASURED, "period_start")
+    return feature_drift(reports, NEW_SINCE, WATCHED, MEASURED)
 
 
 def _feature_drift_sql() -> str:

@@ -26,16 +26,16 @@ def test_completeness_follows_a_report_to_another_week(spark):
 
 
 def test_drift_of_new_values_and_gaps(spark):
-    base = reports(spark, [{"item_mrp": float(i), "outlet_size": ["Small", "High", None][i % 3]} for i in range(30)])
-    new = reports(spark, [{"item_mrp": v, "outlet_size": s} for v, s in
-                          [(float("nan"), None), (100.0, "Small"), (100.0, "Huge"), (-1.0, "Huge")]])
-    found = {r.feature: tuple(r) for r in
-             feature_drift(base, new, ["item_mrp", "outlet_size"], ["item_mrp"], "period_start").collect()}
+    old = MONDAY - dt.timedelta(weeks=3)
+    base = [{"period_start": old, "item_mrp": float(i), "outlet_size": ["Small", "High", None][i % 3]} for i in range(30)]
+    new = [{"item_mrp": v, "outlet_size": s} for v, s in
+           [(float("nan"), None), (100.0, "Small"), (100.0, "Huge"), (-1.0, "Huge")]]
+    drift = lambda rows: feature_drift(reports(spark, rows), MONDAY.date(), ["item_mrp", "outlet_size"], ["item_mrp"]).collect()
+    found = {r.feature: tuple(r) for r in drift(base + new)}
     assert found["outlet_size"] == ("2024-01", "outlet_size", 4, pytest.approx(0.5), 0.5)
     # A quarter is missing (new), half lies above the last decile and a quarter below the first: 0.1 of the base each.
     assert found["item_mrp"] == ("2024-01", "item_mrp", 4, pytest.approx(0.25 + 0.4 + 0.15), 0.25)
-    alone = feature_drift(base.where("false"), new, ["item_mrp", "outlet_size"], ["item_mrp"], "period_start").collect()
-    assert {tuple(r)[2:] for r in alone} == {(4, None, None)}
+    assert {tuple(r)[2:] for r in drift(new)} == {(4, None, None)}
 
 
 def test_gaps_are_the_items_peers_carry_most(spark):
