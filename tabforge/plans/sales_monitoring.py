@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.recode import nan_to_null, normalized_text
 from tabforge.operators.profile import exact_lower_quantiles, melt_numeric
+from tabforge.operators.relational import global_positions
 from tabforge.plans.sales_reports import LATEST_REPORTS_SQL
 from tabforge.plans.workflows import latest_reports
 from tabforge.session import checkpoint_root
@@ -168,11 +169,12 @@ def assortment_gaps(reports: DataFrame, most: int) -> DataFrame:
                     F.max(F.struct("report_id", "outlet_type")).alias("last"))
                .select("outlet_identifier", "item_identifier", "sales",
                        F.max("last").over(outlet)["outlet_type"].alias("outlet_type")).checkpoint())
-    order = Window.partitionBy("outlet_type").orderBy(F.desc("n_peers"), F.desc("peer_sales"), "item_identifier")
-    # Stored, since a sum of doubles may change with the order of its rows, and places must not.
-    ranked = (carried.groupBy("outlet_type", "item_identifier")
-              .agg(F.count(F.lit(1)).alias("n_peers"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("peer_sales"))
-              .withColumn("place", F.row_number().over(order)).checkpoint())
+    items = (carried.groupBy("outlet_type", "item_identifier")
+             .agg(F.count(F.lit(1)).alias("n_peers"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("peer_sales")))
+    # Numbered over all types, then counted from each type's first item, so that no task sorts a whole catalog.
+    placed = global_positions(items, [F.asc("outlet_type"), F.desc("n_peers"), F.desc("peer_sales"), F.asc("item_identifier")])
+    firsts = placed.groupBy("outlet_type").agg(F.min("position").alias("first"))
+    ranked = placed.join(firsts, "outlet_type").withColumn("place", (F.col("position") - F.col("first") + 1).cast("int"))
     places = (carried.join(ranked, ["outlet_type", "item_identifier"]).select("outlet_identifier", "outlet_type", "place")
               .unionByName(carried.select("outlet_identifier", "outlet_type", F.lit(0).alias("place")).distinct()))
     by_place = outlet.orderBy("place")
