@@ -10,7 +10,9 @@ in which a linear support vector machine separates the fragments.
 Labels mark whole texts.  Every sentence of a clean text is clean, while a
 toxic text has some toxic sentence, so training alternates between choosing
 the fragment that makes each toxic text toxic and fitting the machine.  A
-text scores as high as its worst fragment.
+text is judged by its three worst fragments together (a very short one by
+its worst alone), and a longer text needs worse ones, since it has more
+words that look like an insult by chance.
 
 The landmarks' weights add up to one weight for each letter triple, so a
 text of any length is scored in one vectorised pass over its bytes.
@@ -34,7 +36,12 @@ SAMPLED_TEXTS = 2500
 SAMPLED_CHARS = 20_000
 LANDMARKS = 192
 # Toxic texts are oversampled for training; clean ones weigh this much more in the probability.
-CLEAN_WEIGHT = 5.0
+CLEAN_WEIGHT = 2.0
+# As many of a text's worst fragments count, but one for each five fragments of a shorter text.
+WORST = 3
+WORDS_PER_INSULT = 5
+# Least score of a fragment, and that of a text without any.
+CLEARLY_CLEAN = -1.0
 # A word of clean texts may still be toxic if the share of toxic texts that have it is this many times greater.
 MOSTLY_TOXIC = 10.0
 DECAY = 0.6
@@ -152,17 +159,21 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -
 
 @dataclass
 class ToxicityModel:
-    """One weight per letter triple, the offset, and the line that turns a score into a probability."""
+    """One weight per letter triple, the offset, and the line that turns a text's worst fragments into a probability.
+
+    ``growth`` says how much worse the fragments of a longer text have to be.
+    """
 
     weights: np.ndarray
     offset: float
     slope: float
     centre: float
+    growth: float = 0.0
 
     def worst(self, texts: pa.Array) -> np.ndarray:
-        """Score of the worst fragment of each text; a text without one gets the least score."""
+        """Mean score of each text's worst fragments, and the logarithm of one more than it has fragments."""
         out = [self._worst(part) for part in _byte_slices(texts)]
-        return np.concatenate(out) if out else np.empty(0)
+        return np.concatenate(out) if out else np.empty((0, 2))
 
     def _worst(self, texts: list[bytes]) -> np.ndarray:
         data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
@@ -170,16 +181,21 @@ class ToxicityModel:
         codes, at = fragments(data, starts)
         opens, sums = triple_sums(codes, self.weights)
         lengths = np.diff(opens, append=len(codes)) - 1
-        score = sums / np.sqrt(lengths + 2) + self.offset
         real = lengths > 0
+        score = np.clip(sums[real] / np.sqrt(lengths[real] + 2) + self.offset, CLEARLY_CLEAN, -4 * CLEARLY_CLEAN)
         # The gap before a fragment may begin in an earlier text; its first letter can't.
         text = np.searchsorted(starts, at[opens[real] + 1], "right") - 1
-        worst = np.full(len(texts), -4.0)
-        np.maximum.at(worst, text, score[real])
-        return worst
+        order = np.lexsort((-score, text))
+        count = np.bincount(text, minlength=len(texts))
+        rank = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        share = np.clip(count // WORDS_PER_INSULT, 1, WORST)
+        top = order[rank < share[text]]
+        mean = np.where(count, np.bincount(text[top], score[top], len(texts)) / share, CLEARLY_CLEAN)
+        return np.stack([mean, np.log1p(count)], 1)
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.slope * (np.clip(self.worst(texts), -4, 4) - self.centre)))
+        score, size = self.worst(texts).T
+        return 1 / (1 + np.exp(-self.slope * (score - self.centre - self.growth * size)))
 
 
 def _byte_slices(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -274,16 +290,16 @@ def train(texts: list[str], labels: list[int], landmarks: int = LANDMARKS, round
 
 def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray) -> None:
     """Logistic line through the texts' scores; a clean text counts for several, since most texts are clean."""
-    s = np.clip(model.worst(pa.array(texts, pa.large_string())), -4, 4)
-    x = np.stack([s, np.ones(len(s))], 1)
-    w = np.array([1.0, 0.0])
+    x = np.column_stack([model.worst(pa.array(texts, pa.large_string())), np.ones(len(texts))])
+    w = np.array([1.0, 0.0, 0.0])
     weight = np.where(labels > 0, 1.0, CLEAN_WEIGHT)
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.02 * np.eye(2), x.T @ (weight * (labels - p)) - 0.02 * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.02 * np.eye(3), x.T @ (weight * (labels - p)) - 0.02 * w)
         w = w + np.clip(step, -2, 2)
     model.slope = max(float(w[0]), 0.1)
-    model.centre = float(-w[1] / model.slope)
+    model.centre = float(-w[2] / model.slope)
+    model.growth = float(-w[1] / model.slope)
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",

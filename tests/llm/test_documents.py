@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -254,3 +255,32 @@ def test_toxicity_learns_insults_despite_a_few_wrong_labels():
     model = toxicity.train(texts, [int(y and i not in wrong) for i, y in enumerate(toxic)])
     found = model.probability(pa.array(["you dimwit", "a blockhead", "no tenor here"], pa.large_string()))
     assert (found >= 0.5).tolist() == [True, True, False]
+
+
+def plain_kernel(a, b):
+    """Every pair of equal letter triples within four places, each gap costing its decay on both sides."""
+    def triples(word):
+        word = [0, *word, 0]
+        for i, j, k in combinations(range(len(word)), 3):
+            if k - i <= 4:
+                yield (word[i], word[j], word[k]), toxicity.DECAY ** (k - i - 2)
+    return sum(x * y for s, x in triples(a) for t, y in triples(b) if s == t) / np.sqrt((len(a) + 2) * (len(b) + 2))
+
+
+def test_string_kernel_equals_a_plain_one():
+    rng = np.random.default_rng(8)
+    words = [bytes(rng.integers(1, 5, n).tolist()) for n in (1, 2, 3, 4, 6, 9, 14)]
+    found = toxicity._kernel(words, toxicity._triple_counts(words))
+    assert np.allclose(found, [[plain_kernel(a, b) for b in words] for a in words], rtol=1e-4)
+
+
+def test_a_text_is_judged_by_its_three_worst_fragments():
+    weights = np.zeros(toxicity.LETTERS ** 3, np.float32)
+    weights[toxicity.LETTERS * 1 + 2] = 4.0  # The opening of a word that starts with "ab".
+    model = toxicity.ToxicityModel(weights, -0.9, 1.0, 0.0)
+    texts = ["abc", "xyz abc xyz", "xyz " * 9 + "abc", "xyz " * 19 + "abc", "abc xyz " * 10, "xyz", "", None]
+    bad, good = 4 / np.sqrt(5) - 0.9, -0.9
+    expected = [bad, bad, (bad + good) / 2, (bad + 2 * good) / 3, bad, good, toxicity.CLEARLY_CLEAN, toxicity.CLEARLY_CLEAN]
+    found = model.worst(pa.array(texts, pa.large_string()))
+    assert np.allclose(found[:, 0], expected, atol=1e-5)
+    assert np.allclose(found[:, 1], np.log1p([1, 3, 10, 20, 20, 1, 0, 0]))
