@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links (u, v) with u > v: point each node's neighbours, and the node, at the smallest of them."""
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    return (links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (links.hint("merge").join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v"))))
 
 
@@ -41,6 +41,9 @@ def connected_components(links: DataFrame, left: str = "u", right: str = "v") ->
     collected list.  Each round is written to
     the shared checkpoint folder, which cuts lineage.  Links from a node to
     itself and repeated links are allowed; NULL ends are ignored.
+
+    Links take many times their file's size in memory, so they are always
+    joined by a shuffle and never collected for a broadcast.
     """
     links = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull()))
@@ -49,7 +52,7 @@ def connected_components(links: DataFrame, left: str = "u", right: str = "v") ->
     while not _is_flat(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        larger = (both.where("v > u").hint("merge").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         links = stored(_to_smallest(larger).where("u > v").distinct(), "links")
     members = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

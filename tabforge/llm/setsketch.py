@@ -169,7 +169,8 @@ def _clusters(prints: DataFrame) -> DataFrame:
     bands = prints.select(F.col("doc_id").alias("node"), F.posexplode("sketch").alias("band", "value"))
     shared = (bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .where("first < last").select("band", "value", "first"))
-    links = bands.join(shared, ["band", "value"]).where("node != first").select("first", "node")
+    # Generated rows are larger than Spark takes them for, so they are kept out of a broadcast.
+    links = bands.hint("merge").join(shared, ["band", "value"]).where("node != first").select("first", "node")
     return connected_components(links, "first", "node")
 
 

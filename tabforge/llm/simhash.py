@@ -28,6 +28,8 @@ SEED = 42
 BITS = 64
 # Signatures shared by more fingerprints than this are split further.
 CROWDED = 1000
+# More ids than this are joined by a shuffle, however small their compressed file is.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -81,21 +83,24 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowded: i
             if mask >> b & 1:
                 masks.append(F.lit(signed(mask & ~(1 << b))))
                 rest.append(F.array(*[F.lit(signed(p)) for p in parts]))
-    distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
+    # The few bytes of the fingerprints would end up in one or two tasks, which then make all signatures.
+    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct().repartition(parts, "fingerprint")
     signatures = (distinct.select("fingerprint", F.posexplode(F.array(*masks)).alias("variant", "mask"))
                   .select("fingerprint", F.col("variant").cast("short").alias("variant"),
                           F.col("fingerprint").bitwiseAND(F.col("mask")).alias("signature")))
     key = ["variant", "signature"]
     shared = signatures.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Few signatures are shared. They are stored, so that the joins below do not derive all signatures again.
-    kept = stored(signatures.join(shared, key), "shared-signatures")
+    # Spark takes generated rows for no larger than what they come from and would collect them for a broadcast.
+    kept = stored(signatures.hint("merge").join(shared, key), "shared-signatures")
     plain = kept.where(F.col("n") <= crowded).select("fingerprint", *key, F.lit(-1).alias("part"), F.lit(0).cast("long").alias("value"))
     split = (kept.where(F.col("n") > crowded)
              .select("fingerprint", *key, F.posexplode(F.element_at(F.array(*rest), F.col("variant") + 1)).alias("part", "mask"))
              .select("fingerprint", *key, "part", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value")))
     indexed = plain.unionByName(split)
     other = indexed.withColumnRenamed("fingerprint", "other")
-    return (indexed.join(other, [*key, "part", "value"])
+    return (indexed.hint("merge").join(other, [*key, "part", "value"])
             .where((F.col("fingerprint") < F.col("other"))
                    & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance))
             .select(F.col("fingerprint").alias("u"), F.col("other").alias("v")).distinct())
@@ -151,6 +156,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                  .agg(F.count(F.lit(1)).alias("n"), F.count("first_print").alias("n_first"))
                  .where("n > 1 or n_first = 0").select("doc_id", (F.col("n_first") > 0).alias("repeated")))
     unsettled = stored(unsettled, "simhash-unsettled")
+    if unsettled.count() > MAX_BROADCAST_IDS:
+        unsettled = unsettled.hint("merge")
     same_id = lambda ids: docs[id_column].cast("long").eqNullSafe(ids["doc_id"])
     kept = docs.join(unsettled, same_id(unsettled), "left_anti")
     repeated = unsettled.where("repeated")

@@ -148,6 +148,18 @@ def test_crowded_signatures_lose_no_link(spark):
         assert {tuple(r) for r in simhash.near_links(df, crowded=crowded).collect()} == want
 
 
+def test_signatures_and_links_are_not_collected_for_a_broadcast(spark, monkeypatch):
+    plans = []
+    plan_of = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    store = simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda df, name: plans.append(plan_of(df)) or store(df, name))
+    prints = spark.range(100).select(F.col("id").alias("fingerprint"))
+    links = simhash.near_links(prints)
+    for plan in [*plans, plan_of(links)]:
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert len(plans) == 1
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (140, 139), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
