@@ -176,39 +176,49 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, root, latest) if latest else _read_folders(spark, root, [])
 
 
-def _store(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder; Spark knows the size of what it reads back from there."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _write_months(df: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` written once to a new folder under ``root`` and read from there, and the folder of each of its months.
+
+    Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
+    """
+    spark, data = df.sparkSession, f"months-{uuid.uuid4().hex}"
+    df = df.withColumn(MONTH, month_of_report())
+    df.hint("rebalance", F.col(MONTH)).write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}")
+    fs, path = _hadoop_path(spark, f"{root}/{data}")
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    found = {n.removeprefix(f"{MONTH}="): f"{data}/{n}" for n in names if n.startswith(f"{MONTH}=")}
+    return spark.read.schema(df.schema).parquet(f"{root}/{data}"), found
 
 
-def _rows_that_win(spark: SparkSession, root: str, folders: dict[str, str], rows: DataFrame) -> DataFrame:
+def _rows_that_win(spark: SparkSession, root: str, folders: dict[str, str],
+                   batch: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The batch's rows that change the table, with ``change`` (inserted or updated) and the month held before.
 
+    They are stored by month, and the folder of each month is returned too.
     Of the table only keys and arrival times are read, and a small batch is
     broadcast to them.  Whole rows are read only where a delivery has the
     arrival time of the row it meets: a copy of it changes nothing.
     """
+    rows = latest_deliveries(batch)
     if not folders:
-        return rows.withColumns({"held_month": F.lit(None).cast("string"), "change": F.lit("inserted")})
+        return _write_months(rows.withColumns({"held_month": F.lit(None).cast("string"), "change": F.lit("inserted")}), root)
     held = _read_folders(spark, root, folders.values()).select(
         "report_id", F.col("loaded_at").alias("held_at"), month_of_report().alias("held_month"))
-    met = held.join(rows.select("report_id"), "report_id")
+    met = held.join(batch.select("report_id"), "report_id", "left_semi")
     later = F.col("loaded_at").isNotNull() & (F.col("held_at").isNull() | (F.col("loaded_at") > F.col("held_at")))
     change = (F.when(F.col("held_month").isNull(), "inserted").when(later, "updated")
               .when(F.col("loaded_at").eqNullSafe(F.col("held_at")), "tied"))
-    found = _store(rows.join(met, "report_id", "left").withColumn("change", change).where("change is not null")
-                   .drop("held_at"), "merge-rows")
-    ties = found.where("change = 'tied'")
+    found, placed = _write_months(rows.join(met, "report_id", "left").withColumn("change", change)
+                                  .where("change is not null").drop("held_at"), root)
+    ties = found.where("change = 'tied'").drop(MONTH)
     months = {r.held_month for r in ties.select("held_month").distinct().collect()}
     if not months:
-        return found
+        return found, placed
     before = (_read_folders(spark, root, [folders[m] for m in months]).select(*SALES_COLUMNS)
               .join(ties.select("report_id"), "report_id", "left_semi").select(*SALES_COLUMNS))
     won = latest_deliveries(before.unionByName(ties.select(*SALES_COLUMNS))).subtract(before)
     won = won.join(ties.select("report_id", "held_month"), "report_id").withColumn("change", F.lit("updated"))
-    return _store(found.where("change != 'tied'").unionByName(won), "merge-rows")
+    return _write_months(found.where("change != 'tied'").drop(MONTH).unionByName(won), root)
 
 
 def _merge(spark: SparkSession, root: str, batch: DataFrame) -> tuple[str, DataFrame]:
@@ -216,24 +226,19 @@ def _merge(spark: SparkSession, root: str, batch: DataFrame) -> tuple[str, DataF
     done = completed_versions(spark, root)
     latest = max(done, default=0)
     folders = _month_folders(spark, done[latest]) if done else {}
-    rows = _store(latest_deliveries(batch.select(*SALES_COLUMNS)), "merge-batch")
-    news = _rows_that_win(spark, root, folders, rows)
-    months = news.select(month_of_report().alias(MONTH), "held_month").distinct().collect()
-    touched = {m for pair in months for m in pair if m is not None}
-    if touched:
-        data = f"months-{uuid.uuid4().hex}"
-        before = _read_folders(spark, root, [f for m, f in folders.items() if m in touched])
-        merged = before.join(news.select("report_id"), "report_id", "left_anti").unionByName(news.select(*SALES_COLUMNS))
-        # Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
-        (merged.withColumn(MONTH, month_of_report()).hint("rebalance", F.col(MONTH))
-         .write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}"))
-        folders = {m: f for m, f in folders.items() if m not in touched}
-        fs, path = _hadoop_path(spark, f"{root}/{data}")
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(f"{MONTH}="):
-                folders[name.removeprefix(f"{MONTH}=")] = f"{data}/{name}"
-    times = [merged_until(spark, done[latest]) if done else None, rows.agg(F.max("loaded_at")).first()[0]]
+    batch = batch.select(*SALES_COLUMNS)
+    news, placed = _rows_that_win(spark, root, folders, batch)
+    replaced = news.where("held_month is not null")
+    touched = {*placed, *(r.held_month for r in replaced.select("held_month").distinct().collect())}
+    # Months that the table did not have are complete as they were just written.
+    old = {m: f for m, f in folders.items() if m in touched}
+    folders = {m: f for m, f in {**folders, **placed}.items() if m not in old}
+    if old:
+        before = _read_folders(spark, root, old.values()).join(replaced.select("report_id"), "report_id", "left_anti")
+        added = news.where(F.col(MONTH).isin(*old)).select(*SALES_COLUMNS)
+        folders |= _write_months(before.unionByName(added), root)[1]
+    times = [merged_until(spark, done[latest]) if done else None,
+             batch.where("report_id is not null").agg(F.max("loaded_at")).first()[0]]
     until = max((t for t in times if t is not None), default=None)
     out = new_version_path(root, latest + 1)
     (spark.createDataFrame([(m, f, until) for m, f in sorted(folders.items())], VERSION_SCHEMA)
