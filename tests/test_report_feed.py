@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabforge.operators.missing import impute_approx_median
 from tabforge.operators.profile import exact_lower_medians, exact_quantiles, ranked_values
 from tabforge.operators.split import exact_split
+from tabforge.plans import ingest
 from tabforge.plans.ingest import (
     SALES_COLUMNS,
     completed_versions,
@@ -97,6 +98,17 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
         0: 1.0, 1: 5.0, 2: 1.0, 3: 1.0, 4: 1.0, 5: 1.0}
 
 
+def test_a_merge_writes_rows_to_the_table_only(spark, scratch, monkeypatch):
+    def no_scratch(*_):
+        raise AssertionError("rows were written outside the table")
+
+    monkeypatch.setattr(ingest, "scratch_path", no_scratch)
+    root = f"{scratch}/current"
+    upsert_reports(spark, root, reports(spark, [(1, 0, 1, "OUT1", 1.0)]))
+    upsert_reports(spark, root, reports(spark, [(1, 0, 2, "OUT1", 2.0), (2, 9, 2, "OUT1", 3.0)]))
+    assert {r.report_id: r.item_outlet_sales for r in read_current(spark, root).collect()} == {1: 2.0, 2: 3.0}
+
+
 def test_batches_merge_to_one_table_in_any_order_and_twice(spark, scratch):
     batches = [reports(spark, [(1, 0, 1, "OUT1", 1.0), (None, 0, 1, "OUT1", 1.0), (2, 9, 4, "OUT1", 2.0)]),
                reports(spark, [(1, 5, 3, "OUT2", 3.0), (2, 0, 2, "OUT1", None)]),
