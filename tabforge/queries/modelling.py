@@ -20,6 +20,7 @@ from tabforge.operators.models import (
     coefficient_table,
     forest_classifier_pipeline,
     forest_regressor_pipeline,
+    forest_tasks,
     linear_pipeline,
     logistic_pipeline,
     probability_columns,
@@ -184,8 +185,6 @@ def forest_regress(spark: SparkSession, table_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 10, fixed seed) of fish weight; held-out predictions."""
     fish = load_table(spark, table_dir, "fish_catch")
     fish = _with_part(fish.where(complete(["weight", *FISH_FEATURES], fish)), "catch_id")
-    # A forest is heavy on CPU for its bytes: spread the rows over all cores rather than by size.
-    train = fish.where(F.col("part") == "train").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "catch_id")
+    train = fish.where(F.col("part") == "train").repartition(forest_tasks(spark), "catch_id")
     model = forest_regressor_pipeline(FISH_FEATURES, "weight", trees=100, depth=10, seed=42).fit(train)
     return model.transform(fish.where(F.col("part") == "test")).select("catch_id", "weight", "prediction")
