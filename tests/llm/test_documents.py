@@ -137,6 +137,15 @@ def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
     assert kept == [(a, 5), (b, 5), (c, None), (d, 7)]
 
 
+def test_long_lists_of_dropped_ids_are_not_collected_for_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_IDS", 0)
+    same, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    docs = spark.createDataFrame([(1, same), (2, same), (3, other)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_crowded_signatures_lose_no_link(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(32) << 32 for _ in range(5)}
