@@ -28,8 +28,8 @@ SEED = 42
 BITS = 64
 # Signatures shared by more fingerprints than this are split further.
 CROWDED = 1000
-# More ids than this are joined by a shuffle, however small their compressed file is.
-MAX_BROADCAST_IDS = 1_000_000
+# More ids than this are joined by a shuffle, however small their compressed file is; a broadcast id takes some 140 bytes.
+MAX_BROADCAST_IDS = 250_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -108,13 +108,18 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, crowded: i
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
              distance: int) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, fingerprint`` of every row, stored; and ``fingerprint, first_doc, component`` of distinct fingerprints."""
+    """``doc_id, fingerprint`` of every row, stored; and ``fingerprint, first_doc, component`` of distinct fingerprints.
+
+    Both have about a row for each document, in files of a few bytes a row.
+    Spark would take them for small and collect them for a broadcast, so
+    joins with them always shuffle.
+    """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     prints = stored(rows.mapInArrow(partial(_fingerprints, shingle_words=shingle_words),
                                     "doc_id long, fingerprint long"), "simhash")
     groups = connected_components(near_links(prints, distance)).select(F.col("node").alias("fingerprint"), "component")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    return prints, first.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return prints, first.hint("merge").join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -133,8 +138,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints, named = _grouped(docs, id_column, text_column, shingle_words, distance)
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    ids = named.join(smallest, "component").select("fingerprint", "component_id")
-    return (prints.join(ids, "fingerprint")
+    ids = named.hint("merge").join(smallest, "component").select("fingerprint", "component_id")
+    return (prints.hint("merge").join(ids, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
@@ -152,7 +157,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
              .select("first.first_doc", F.col("first.fingerprint").alias("first_print")))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("fingerprint") == F.col("first_print"))
     # Ids whose rows are not simply kept: none opens a group, or there are several to choose from.
-    unsettled = (prints.join(first, is_first, "left").groupBy("doc_id")
+    unsettled = (prints.hint("merge").join(first, is_first, "left").groupBy("doc_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.count("first_print").alias("n_first"))
                  .where("n > 1 or n_first = 0").select("doc_id", (F.col("n_first") > 0).alias("repeated")))
     unsettled = stored(unsettled, "simhash-unsettled")

@@ -169,6 +169,18 @@ def test_signatures_and_links_are_not_collected_for_a_broadcast(spark, monkeypat
     assert len(plans) == 1
 
 
+def test_tables_of_all_documents_are_not_collected_for_a_broadcast(spark, monkeypatch):
+    plans = []
+    plan_of = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    store = simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda df, name: plans.append((name, plan_of(df))) or store(df, name))
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(8)], "doc_id long, text string")
+    simhash.drop_near_duplicates(docs)
+    found = dict(plans)["simhash-unsettled"], plan_of(simhash.near_duplicates(docs))
+    for plan in found:
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (140, 139), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
