@@ -35,6 +35,8 @@ from tabforge.sources.tables import OUTLET_SALES, load_table
 
 SALES_COLUMNS = [f.name for f in OUTLET_SALES.fields]
 MONTH = "period_month"
+# A delivery with the arrival time of the row that the table holds.
+TIED = "tied"
 # A version of the current table: the folder, relative to the table's, of every month, and the latest arrival merged.
 VERSION_SCHEMA = StructType([StructField(MONTH, StringType()), StructField("folder", StringType()),
                              StructField("merged_until", TimestampNTZType())])
@@ -176,14 +178,18 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, root, latest) if latest else _read_folders(spark, root, [])
 
 
-def _write_months(df: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
+def _write_months(df: DataFrame, root: str, gather: bool = False) -> tuple[DataFrame, dict[str, str]]:
     """``df`` written once to a new folder under ``root`` and read from there, and the folder of each of its months.
 
-    Rebalancing gives a month few files, however many tasks its rows come from, and splits a large one.
+    Rows without a month of their own (column ``period_month``) get that of their period.  Every task writes
+    its share of each month.  With ``gather`` the rows are shuffled first, which gives a month few files,
+    however many tasks its rows come from, and splits a large one.
     """
     spark, data = df.sparkSession, f"months-{uuid.uuid4().hex}"
-    df = df.withColumn(MONTH, month_of_report())
-    df.hint("rebalance", F.col(MONTH)).write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}")
+    if MONTH not in df.columns:
+        df = df.withColumn(MONTH, month_of_report())
+    rows = df.hint("rebalance", F.col(MONTH)) if gather else df
+    rows.write.mode("errorifexists").partitionBy(MONTH).parquet(f"{root}/{data}")
     fs, path = _hadoop_path(spark, f"{root}/{data}")
     names = [status.getPath().getName() for status in fs.listStatus(path)]
     found = {n.removeprefix(f"{MONTH}="): f"{data}/{n}" for n in names if n.startswith(f"{MONTH}=")}
@@ -191,10 +197,11 @@ def _write_months(df: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
 
 
 def _rows_that_win(spark: SparkSession, root: str, folders: dict[str, str],
-                   batch: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+                   batch: DataFrame) -> tuple[DataFrame, dict[str, str | None]]:
     """The batch's rows that change the table, with ``change`` (inserted or updated) and the month held before.
 
-    They are stored by month, and the folder of each month is returned too.
+    They are stored by month, and the folder of each month is returned too
+    (None for a month whose rows are in two folders).
     Of the table only keys and arrival times are read, and a small batch is
     broadcast to them.  Whole rows are read only where a delivery has the
     arrival time of the row it meets: a copy of it changes nothing.
@@ -207,18 +214,22 @@ def _rows_that_win(spark: SparkSession, root: str, folders: dict[str, str],
     met = held.join(batch.select("report_id"), "report_id", "left_semi")
     later = F.col("loaded_at").isNotNull() & (F.col("held_at").isNull() | (F.col("loaded_at") > F.col("held_at")))
     change = (F.when(F.col("held_month").isNull(), "inserted").when(later, "updated")
-              .when(F.col("loaded_at").eqNullSafe(F.col("held_at")), "tied"))
+              .when(F.col("loaded_at").eqNullSafe(F.col("held_at")), TIED))
+    # Ties are kept apart from the months, which are complete without those that lose.
+    month = F.when(F.col("change") == TIED, TIED).otherwise(month_of_report())
     found, placed = _write_months(rows.join(met, "report_id", "left").withColumn("change", change)
-                                  .where("change is not null").drop("held_at"), root)
-    ties = found.where("change = 'tied'").drop(MONTH)
+                                  .where("change is not null").drop("held_at").withColumn(MONTH, month), root)
+    news = found.where(F.col(MONTH) != TIED)
+    if not placed.pop(TIED, None):
+        return news, placed
+    ties = found.where(F.col(MONTH) == TIED).drop(MONTH)
     months = {r.held_month for r in ties.select("held_month").distinct().collect()}
-    if not months:
-        return found, placed
     before = (_read_folders(spark, root, [folders[m] for m in months]).select(*SALES_COLUMNS)
               .join(ties.select("report_id"), "report_id", "left_semi").select(*SALES_COLUMNS))
     won = latest_deliveries(before.unionByName(ties.select(*SALES_COLUMNS))).subtract(before)
     won = won.join(ties.select("report_id", "held_month"), "report_id").withColumn("change", F.lit("updated"))
-    return _write_months(found.where("change != 'tied'").drop(MONTH).unionByName(won), root)
+    won, won_placed = _write_months(won, root)
+    return news.unionByName(won), {**placed, **{m: None if m in placed else f for m, f in won_placed.items()}}
 
 
 def _merge(spark: SparkSession, root: str, batch: DataFrame) -> tuple[str, DataFrame]:
@@ -230,13 +241,14 @@ def _merge(spark: SparkSession, root: str, batch: DataFrame) -> tuple[str, DataF
     news, placed = _rows_that_win(spark, root, folders, batch)
     replaced = news.where("held_month is not null")
     touched = {*placed, *(r.held_month for r in replaced.select("held_month").distinct().collect())}
-    # Months that the table did not have are complete as they were just written.
+    # Months that the table did not have are complete as they were just written, unless two folders hold them.
     old = {m: f for m, f in folders.items() if m in touched}
-    folders = {m: f for m, f in {**folders, **placed}.items() if m not in old}
-    if old:
+    rewritten = {*old, *(m for m, f in placed.items() if f is None)}
+    folders = {m: f for m, f in {**folders, **placed}.items() if m not in rewritten}
+    if rewritten:
         before = _read_folders(spark, root, old.values()).join(replaced.select("report_id"), "report_id", "left_anti")
-        added = news.where(F.col(MONTH).isin(*old)).select(*SALES_COLUMNS)
-        folders |= _write_months(before.unionByName(added), root)[1]
+        added = news.where(F.col(MONTH).isin(*rewritten)).select(*SALES_COLUMNS)
+        folders |= _write_months(before.unionByName(added), root, gather=True)[1]
     times = [merged_until(spark, done[latest]) if done else None,
              batch.where("report_id is not null").agg(F.max("loaded_at")).first()[0]]
     until = max((t for t in times if t is not None), default=None)

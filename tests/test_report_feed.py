@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -109,6 +110,30 @@ def test_a_merge_writes_rows_to_the_table_only(spark, scratch, monkeypatch):
     assert {r.report_id: r.item_outlet_sales for r in read_current(spark, root).collect()} == {1: 2.0, 2: 3.0}
 
 
+def test_a_merge_shuffles_new_reports_once(spark, scratch):
+    spark.sparkContext.setJobGroup("first merge", "")
+    try:
+        upsert_reports(spark, f"{scratch}/current", reports(spark, [(i, i, 1, "OUT1", 1.0) for i in range(20)]))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("first merge")]
+    # One stage finds the rows, one keeps the latest of each report and writes them.
+    assert max(stages) == 2
+
+
+def test_copies_of_merged_reports_do_not_write_the_new_ones_again(spark, scratch):
+    root = f"{scratch}/current"
+    upsert_reports(spark, root, reports(spark, [(1, 0, 1, "OUT1", 1.0), (2, 0, 1, "OUT1", 2.0)]))
+    # Report 1 comes again as it was. Report 2 comes with the same arrival time and a later week, which wins.
+    upsert_reports(spark, root, reports(spark, [(1, 0, 1, "OUT1", 1.0), (2, 10, 1, "OUT1", 5.0), (3, 10, 2, "OUT1", 3.0),
+                                                (4, 20, 2, "OUT1", 4.0)]))
+    stored = spark.read.schema(OUTLET_SALES).option("recursiveFileLookup", "true").parquet(*glob.glob(f"{root}/months-*"))
+    assert stored.where("report_id = 4").count() == 1
+    assert {r.report_id: r.item_outlet_sales for r in read_current(spark, root).collect()} == {1: 1.0, 2: 5.0, 3: 3.0, 4: 4.0}
+    assert set(month_folders(spark, root)) == {"2024-01", "2024-03", "2024-05"}
+
+
 def test_batches_merge_to_one_table_in_any_order_and_twice(spark, scratch):
     batches = [reports(spark, [(1, 0, 1, "OUT1", 1.0), (None, 0, 1, "OUT1", 1.0), (2, 9, 4, "OUT1", 2.0)]),
                reports(spark, [(1, 5, 3, "OUT2", 3.0), (2, 0, 2, "OUT1", None)]),
